@@ -203,3 +203,26 @@ def prior_day_with_current(current: DataFrame, prior_day: DataFrame) -> DataFram
         ("num_of_sub_reved", "cur_num_of_sub_reved"),
     ])
     return full_outer_merge(b, a, MATCH_KEY, how="left")
+
+
+def yoy_match_counts(current: DataFrame, prior_day: DataFrame) -> DataFrame:
+    """Reconciliation figures of one load, in one row.
+
+    ``matched_pairs``, ``current_only_rows`` and ``prior_only_rows`` count the
+    merged rows before de-duplication (each stored row separately);
+    ``merged_rows`` is their sum and ``output_rows`` the row count after it.
+    One join and one grouped aggregate produce all five.
+    """
+    merged = yoy_merge(current, prior_day, keep_markers=True)
+    has_a, has_b = F.col(CURRENT_PRESENT), F.col(PRIOR_PRESENT)
+    per_row = merged.groupBy(*YOY_COLUMNS).agg(
+        F.count_if(has_a & has_b).alias("m"), F.count_if(has_a & ~has_b).alias("a"),
+        F.count_if(~has_a & has_b).alias("b"))
+    zero = F.lit(0).cast("bigint")
+    return per_row.agg(
+        F.coalesce(F.sum("m"), zero).alias("matched_pairs"),
+        F.coalesce(F.sum("a"), zero).alias("current_only_rows"),
+        F.coalesce(F.sum("b"), zero).alias("prior_only_rows"),
+        F.coalesce(F.sum(F.col("m") + F.col("a") + F.col("b")), zero).alias("merged_rows"),
+        F.count(F.lit(1)).alias("output_rows"),
+    )

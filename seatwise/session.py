@@ -9,6 +9,7 @@ data.  Files written for restartability go to the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,14 +45,19 @@ def build_session(master: str | None = None, app_name: str = "seatwise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: restartable jobs must not fall back
-    to a folder only one machine can see.
+    On a cluster that names none this raises: restartable jobs must not fall
+    back to a folder only one machine can see.  A session in local mode runs
+    every task on this machine, so there a new temporary folder is created
+    and set as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; restartable jobs need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; restartable jobs need a "
+                               "folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="seatwise-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

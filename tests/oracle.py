@@ -1,0 +1,45 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import collections
+import datetime as dt
+import decimal
+
+import duckdb
+
+TABLES = ("inventory_current", "inventory_prior_day", "inventory_yoy", "job_config")
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == int(v) else float(v)
+    if isinstance(v, dt.datetime):
+        return v
+    return v
+
+
+def multiset(rows) -> collections.Counter:
+    return collections.Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def assert_same(df, folder: str, sql: str) -> int:
+    """Assert equal column names and equal rows as multisets; return the row count."""
+    cols, expected = duckdb_rows(folder, sql)
+    assert df.columns == cols, (df.columns, cols)
+    got = multiset(tuple(r) for r in df.collect())
+    want = multiset(expected)
+    if got != want:
+        extra = list((got - want).items())[:3]
+        missing = list((want - got).items())[:3]
+        raise AssertionError(f"rows differ: unexpected {extra}, missing {missing}")
+    return sum(got.values())
