@@ -30,7 +30,7 @@ from seatwise.operators.relational import (
     distinct_rows, full_outer_merge, left_only, merge_sides, project_alias,
 )
 from seatwise.schema import (
-    CURRENT_COLUMNS, MATCH_KEY, PRIOR_DAY_COLUMNS, PRIOR_DAY_RENAMES, YOY_COLUMNS, YOY_FIELDS,
+    CURRENT_COLUMNS, MATCH_KEY, PRIOR_DAY_COLUMNS, PRIOR_DAY_RENAMES, YOY_FIELDS,
 )
 
 CURRENT_PRESENT = "__left_present"
@@ -69,6 +69,16 @@ def to_yoy_layout(merged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return merged.select(*cols, *extra)
 
 
+def merged_columns(current: DataFrame, prior_day: DataFrame, how: str = "full",
+                   keep_markers: bool = False) -> DataFrame:
+    """The merged rows with their 45 stored columns, key fields not yet decoded."""
+    return full_outer_merge(
+        current_side(current), prior_day_renamed(prior_day), MATCH_KEY,
+        prefer_right=("route",), left_if_present=("flt_date",), how=how,
+        keep_markers=keep_markers,
+    )
+
+
 def yoy_merge(current: DataFrame, prior_day: DataFrame, how: str = "full",
               keep_markers: bool = False) -> DataFrame:
     """All merged rows before de-duplication: a multiset in the 49-column layout.
@@ -76,18 +86,18 @@ def yoy_merge(current: DataFrame, prior_day: DataFrame, how: str = "full",
     ``how='full'`` keeps matched pairs and unmatched rows of both sides;
     ``inner`` keeps only matched pairs.
     """
-    merged = full_outer_merge(
-        current_side(current), prior_day_renamed(prior_day), MATCH_KEY,
-        prefer_right=("route",), left_if_present=("flt_date",), how=how,
-        keep_markers=keep_markers,
-    )
     extra = (CURRENT_PRESENT, PRIOR_PRESENT) if keep_markers else ()
-    return to_yoy_layout(merged, extra)
+    return to_yoy_layout(merged_columns(current, prior_day, how, keep_markers), extra)
 
 
 def yoy_combine(current: DataFrame, prior_day: DataFrame) -> DataFrame:
-    """The year-over-year table: the merge with repeated rows kept once."""
-    return distinct_rows(yoy_merge(current, prior_day))
+    """The year-over-year table: the merge with repeated rows kept once.
+
+    The four key fields are functions of ``key``, so rows are de-duplicated
+    on the 45 merged columns and the key is decoded afterwards: the final
+    shuffle carries and compares four columns fewer.
+    """
+    return to_yoy_layout(distinct_rows(merged_columns(current, prior_day)))
 
 
 def yoy_merge_all_pairs(current: DataFrame, prior_day: DataFrame) -> DataFrame:
@@ -97,19 +107,19 @@ def yoy_merge_all_pairs(current: DataFrame, prior_day: DataFrame) -> DataFrame:
 
 def yoy_matched_only(current: DataFrame, prior_day: DataFrame) -> DataFrame:
     """Distinct merged rows of matching current/prior-day pairs only."""
-    return distinct_rows(yoy_merge(current, prior_day, how="inner"))
+    return to_yoy_layout(distinct_rows(merged_columns(current, prior_day, how="inner")))
 
 
 def yoy_current_only(current: DataFrame, prior_day: DataFrame) -> DataFrame:
     """Distinct current rows with no prior-day partner, in the 49-column layout."""
     a = current_side(current)
-    return distinct_rows(to_yoy_layout(left_only(a, prior_day.select(*MATCH_KEY), MATCH_KEY)))
+    return to_yoy_layout(distinct_rows(left_only(a, prior_day.select(*MATCH_KEY), MATCH_KEY)))
 
 
 def yoy_prior_only(current: DataFrame, prior_day: DataFrame) -> DataFrame:
     """Distinct prior-day rows with no current partner, in the 49-column layout."""
     b = prior_day_renamed(prior_day)
-    return distinct_rows(to_yoy_layout(left_only(b, current.select(*MATCH_KEY), MATCH_KEY)))
+    return to_yoy_layout(distinct_rows(left_only(b, current.select(*MATCH_KEY), MATCH_KEY)))
 
 
 def in_window(df: DataFrame, first: dt.date | str, last: dt.date | str,
@@ -168,14 +178,14 @@ def yoy_combine_with_sides(current: DataFrame, prior_day: DataFrame) -> DataFram
         (has_a & has_b).alias("__matched"), has_a.alias("__has_current"),
         has_b.alias("__has_prior"), source.alias("__route_source"),
     )
-    laid_out = to_yoy_layout(flagged, ("__matched", "__has_current", "__has_prior",
-                                       "__route_source"))
-    return laid_out.groupBy(*YOY_COLUMNS).agg(
+    stored = [c for c in flagged.columns if not c.startswith("__")]
+    per_row = flagged.groupBy(*stored).agg(
         F.max("__matched").alias("matched"),
         F.max("__has_current").alias("has_current"),
         F.max("__has_prior").alias("has_prior"),
         F.min("__route_source").alias("route_source"),
     )
+    return to_yoy_layout(per_row, ("matched", "has_current", "has_prior", "route_source"))
 
 
 def current_with_prior_day(current: DataFrame, prior_day: DataFrame) -> DataFrame:
@@ -213,9 +223,10 @@ def yoy_match_counts(current: DataFrame, prior_day: DataFrame) -> DataFrame:
     ``merged_rows`` is their sum and ``output_rows`` the row count after it.
     One join and one grouped aggregate produce all five.
     """
-    merged = yoy_merge(current, prior_day, keep_markers=True)
+    merged = merged_columns(current, prior_day, keep_markers=True)
     has_a, has_b = F.col(CURRENT_PRESENT), F.col(PRIOR_PRESENT)
-    per_row = merged.groupBy(*YOY_COLUMNS).agg(
+    stored = [c for c in merged.columns if c not in (CURRENT_PRESENT, PRIOR_PRESENT)]
+    per_row = merged.groupBy(*stored).agg(
         F.count_if(has_a & has_b).alias("m"), F.count_if(has_a & ~has_b).alias("a"),
         F.count_if(~has_a & has_b).alias("b"))
     zero = F.lit(0).cast("bigint")
