@@ -6,6 +6,7 @@ code generation and need no Python at run time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,9 +60,11 @@ def malformed_key(column: str | Column = "key", fields: int = 5,
     lower-case letters.  NULL keys give NULL, so a filter drops them.
     """
     c = _col(column)
-    pattern = "^" + delimiter.join([r"[^\s:]([^:]*[^\s:])?"] * fields) + "$"
+    d = re.escape(delimiter)
+    field = rf"[^\s{d}]([^{d}]*[^\s{d}])?"
+    pattern = "^" + d.join([field] * fields) + "$"
     last = split_part(c, delimiter, fields)
-    return (~c.rlike(pattern)) | last.rlike("[a-z]")
+    return (~c.rlike(pattern)) | last.rlike(r"\p{Ll}")
 
 
 def any_null(columns: Iterable[str | Column]) -> Column:

@@ -154,7 +154,7 @@ def target_overlap(combined: DataFrame, current: DataFrame, prior_day: DataFrame
     whose date occurs in the load can equal a load row, so the target is cut
     to those dates before the whole-row comparison.
     """
-    load_dates = (current.select("bod_dt").union(prior_day.select("bod_dt")).distinct())
+    load_dates = current.select("bod_dt").union(prior_day.select("bod_dt")).distinct()
     tgt = target.select(*target.columns[:len(YOY_COLUMNS)]).toDF(*YOY_COLUMNS)
     tgt_in_load = tgt.join(load_dates, tgt["bod_dt"].eqNullSafe(load_dates["bod_dt"]), "left_semi")
     marked = null_safe_row_match(combined, tgt_in_load.distinct(), how="left")
@@ -162,8 +162,9 @@ def target_overlap(combined: DataFrame, current: DataFrame, prior_day: DataFrame
     rows = marked.agg(F.count(F.lit(1)).alias("new_rows"),
                       F.count("__matched").alias("already_present"),
                       none.alias("overlapping_dates"))
-    dates = (load_dates.where(F.col("bod_dt").isNotNull())
-             .join(tgt.select("bod_dt").distinct(), "bod_dt", "left_semi")
+    # Target dates that occur in the load are exactly the non-NULL dates of
+    # the target rows kept by the date cut.
+    dates = (tgt_in_load.where(F.col("bod_dt").isNotNull()).select("bod_dt").distinct()
              .agg(none.alias("new_rows"), none.alias("already_present"),
                   F.count(F.lit(1)).alias("overlapping_dates")))
     # Two one-row aggregates folded into one row.
