@@ -81,6 +81,10 @@ def all_present(columns: Sequence[str | Column] = MATCH_KEY) -> Column:
     return ~any_null(columns)
 
 
-def prefer(preferred: str | Column, fallback: str | Column) -> Column:
-    """The preferred value unless it is NULL, else the fallback ('' is a value)."""
+def case_fallback(preferred: str | Column, fallback: str | Column) -> Column:
+    """The preferred value unless it is NULL, else the fallback ('' is a value).
+
+    The same as ``CASE WHEN preferred IS NOT NULL THEN preferred ELSE fallback
+    END``.
+    """
     return F.coalesce(_col(preferred), _col(fallback))

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.keys import any_null
+from seatwise.functions.keys import any_null, case_fallback
 
 # Rows whose match key holds a NULL can never match.  In a plain hash join
 # they would all hash to the same partition, so they are spread over this
@@ -36,6 +36,11 @@ def null_filter(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
+def cte_select_star(df: DataFrame, name: str) -> DataFrame:
+    """Name an intermediate result and select all of its columns in order."""
+    return df.alias(name).select(f"{name}.*")
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Whole-row de-duplication; NULL equals NULL.
 
@@ -120,7 +125,7 @@ def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
         if name in keys or name in left_if_present:
             return F.when(left_present, lc).otherwise(rc).alias(name)
         if name in prefer_right:
-            return F.coalesce(rc, lc).alias(name)
+            return case_fallback(rc, lc).alias(name)
         side = "l" if name in left.columns else "r"
         return F.col(f"{side}.{name}").alias(name)
 

@@ -43,3 +43,16 @@ def test_all_pairs_equal_brute_force_as_multisets(spark, a, b):
     out = yoy_merge_all_pairs(current_df(spark, a), prior_df(spark, b))
     assert collections.Counter(tuple(r) for r in out.collect()) == collections.Counter(
         brute_pairs(a, b))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(a=current_rows, b=prior_rows)
+def test_three_branch_union_equals_single_join(spark, a, b):
+    from seatwise.operators.relational import cte_select_star, union_distinct
+    from seatwise.plans.combine import yoy_current_only, yoy_matched_only, yoy_prior_only
+    cur, prior = current_df(spark, a), prior_df(spark, b)
+    branches = union_distinct(yoy_matched_only(cur, prior), yoy_current_only(cur, prior),
+                              yoy_prior_only(cur, prior))
+    single = cte_select_star(yoy_combine(cur, prior), "contents")
+    assert collections.Counter(tuple(r) for r in branches.collect()) == collections.Counter(
+        tuple(r) for r in single.collect())
