@@ -26,6 +26,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The streaming de-duplication keeps every distinct row it has seen;
+    # RocksDB keeps that state on local disk instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Parquet inserts by position must not silently widen or narrow types.
     "spark.sql.storeAssignmentPolicy": "ANSI",
 }
