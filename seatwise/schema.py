@@ -4,7 +4,7 @@ Three periods are carried side by side: this year (no suffix), the same
 calendar date last year (``_ly_dt``) and the same weekday last year
 (``_ly_day``).  The current table holds the first two periods, the prior-day
 table the third.  The year-over-year table is written by position, so the
-order of ``YOY_COLUMNS`` is part of its contract.
+order of ``YOY_COLUMNS`` is part of its interface.
 """
 
 from __future__ import annotations
