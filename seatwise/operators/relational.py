@@ -71,8 +71,16 @@ def _spread_key(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.when(any_null(keys), bucket).otherwise(F.lit(0))
 
 
-def _prepare(df: DataFrame, keys: Sequence[str], marker: str) -> DataFrame:
-    return df.withColumn(_SPREAD, _spread_key(df, keys)).withColumn(marker, F.lit(True))
+def _prepare(df: DataFrame, keys: Sequence[str], marker: str, drop_copies: bool = False
+             ) -> DataFrame:
+    out = df.withColumn(_SPREAD, _spread_key(df, keys))
+    if drop_copies:
+        # Hash-partition on the join keys and drop exact copies inside each
+        # partition: the join reuses this partitioning, so no exchange is
+        # added, and a group of copies can no longer multiply with the other
+        # side's rows.
+        out = out.repartition(*keys, _SPREAD).dropDuplicates()
+    return out.withColumn(marker, F.lit(True))
 
 
 def _join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -82,23 +90,26 @@ def _join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
     return cond
 
 
-def merge_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def merge_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
+                drop_copies: bool = False) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``keys`` under plain ``=``.
 
     Rows with a NULL in any key match nothing (NULL = NULL is not true) but
     are kept by the outer kinds of join.  The result carries every column of
     both sides, prefixed ``l.`` and ``r.`` through DataFrame aliases, plus the
     presence markers ``__left_present`` and ``__right_present`` (NULL when a
-    side is absent).
+    side is absent).  ``drop_copies`` removes exact repeated rows of each side
+    first, for callers that de-duplicate the result anyway.
     """
-    lp = _prepare(left, keys, _LEFT_PRESENT).alias("l")
-    rp = _prepare(right, keys, _RIGHT_PRESENT).alias("r")
+    lp = _prepare(left, keys, _LEFT_PRESENT, drop_copies).alias("l")
+    rp = _prepare(right, keys, _RIGHT_PRESENT, drop_copies).alias("r")
     return lp.join(rp, _join_condition(lp, rp, keys), how)
 
 
 def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
                      prefer_right: Iterable[str] = (), left_if_present: Iterable[str] = (),
-                     how: str = "full", keep_markers: bool = False) -> DataFrame:
+                     how: str = "full", keep_markers: bool = False,
+                     drop_copies: bool = False) -> DataFrame:
     """Full outer equi-join with one output column per input column name.
 
     * keys come from the left row if there is one, else from the right row;
@@ -111,13 +122,15 @@ def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
     ``how`` may narrow the join to ``inner``, ``left`` or ``right`` with the
     same column rules.  ``keep_markers`` keeps the presence markers.
+    ``drop_copies`` drops exact repeated input rows before the join; use it
+    only when the result is de-duplicated afterwards.
     """
     prefer_right, left_if_present = set(prefer_right), set(left_if_present)
     shared = (set(left.columns) & set(right.columns)) - set(keys)
     undecided = shared - prefer_right - left_if_present
     if undecided:
         raise ValueError(f"no precedence rule for shared columns {sorted(undecided)}")
-    joined = merge_sides(left, right, keys, how)
+    joined = merge_sides(left, right, keys, how, drop_copies)
     left_present = F.col(f"l.{_LEFT_PRESENT}").isNotNull()
 
     def resolve(name: str) -> Column:

@@ -70,12 +70,12 @@ def to_yoy_layout(merged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def merged_columns(current: DataFrame, prior_day: DataFrame, how: str = "full",
-                   keep_markers: bool = False) -> DataFrame:
+                   keep_markers: bool = False, drop_copies: bool = False) -> DataFrame:
     """The merged rows with their 45 stored columns, key fields not yet decoded."""
     return full_outer_merge(
         current_side(current), prior_day_renamed(prior_day), MATCH_KEY,
         prefer_right=("route",), left_if_present=("flt_date",), how=how,
-        keep_markers=keep_markers,
+        keep_markers=keep_markers, drop_copies=drop_copies,
     )
 
 
@@ -93,11 +93,14 @@ def yoy_merge(current: DataFrame, prior_day: DataFrame, how: str = "full",
 def yoy_combine(current: DataFrame, prior_day: DataFrame) -> DataFrame:
     """The year-over-year table: the merge with repeated rows kept once.
 
-    The four key fields are functions of ``key``, so rows are de-duplicated
-    on the 45 merged columns and the key is decoded afterwards: the final
-    shuffle carries and compares four columns fewer.
+    Exact repeated input rows cannot change the result, so each side drops
+    them inside the join's own partitioning (no extra exchange); a group of
+    copies on both sides of one key can then no longer multiply into a
+    quadratic number of identical pairs.  The four key fields are functions
+    of ``key``, so rows are de-duplicated on the 45 merged columns and the key
+    is decoded afterwards: the final shuffle carries four columns fewer.
     """
-    return to_yoy_layout(distinct_rows(merged_columns(current, prior_day)))
+    return to_yoy_layout(distinct_rows(merged_columns(current, prior_day, drop_copies=True)))
 
 
 def yoy_merge_all_pairs(current: DataFrame, prior_day: DataFrame) -> DataFrame:
@@ -107,7 +110,8 @@ def yoy_merge_all_pairs(current: DataFrame, prior_day: DataFrame) -> DataFrame:
 
 def yoy_matched_only(current: DataFrame, prior_day: DataFrame) -> DataFrame:
     """Distinct merged rows of matching current/prior-day pairs only."""
-    return to_yoy_layout(distinct_rows(merged_columns(current, prior_day, how="inner")))
+    return to_yoy_layout(distinct_rows(merged_columns(current, prior_day, how="inner",
+                                                      drop_copies=True)))
 
 
 def yoy_current_only(current: DataFrame, prior_day: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ def yoy_combine_with_sides(current: DataFrame, prior_day: DataFrame) -> DataFram
     """
     a = current_side(current)
     b = prior_day_renamed(prior_day)
-    joined = merge_sides(a, b, MATCH_KEY, "full")
+    joined = merge_sides(a, b, MATCH_KEY, "full", drop_copies=True)
     has_a = F.col(f"l.{CURRENT_PRESENT}").isNotNull()
     has_b = F.col(f"r.{PRIOR_PRESENT}").isNotNull()
     cols = []
