@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.keys import key_part_columns
+from seatwise.functions.keys import all_present, key_part_columns
 from seatwise.operators.relational import (
     distinct_rows, full_outer_merge, left_only, merge_sides, project_alias,
 )
@@ -225,19 +225,43 @@ def yoy_match_counts(current: DataFrame, prior_day: DataFrame) -> DataFrame:
     ``matched_pairs``, ``current_only_rows`` and ``prior_only_rows`` count the
     merged rows before de-duplication (each stored row separately);
     ``merged_rows`` is their sum and ``output_rows`` the row count after it.
-    One join and one grouped aggregate produce all five.
+
+    The first three come from row counts per match key (``m`` current and
+    ``n`` prior-day rows give ``m * n`` pairs), so no key's pairs are ever
+    produced just to be counted; only ``output_rows`` needs the merge itself.
     """
-    merged = merged_columns(current, prior_day, keep_markers=True)
-    has_a, has_b = F.col(CURRENT_PRESENT), F.col(PRIOR_PRESENT)
-    stored = [c for c in merged.columns if c not in (CURRENT_PRESENT, PRIOR_PRESENT)]
-    per_row = merged.groupBy(*stored).agg(
-        F.count_if(has_a & has_b).alias("m"), F.count_if(has_a & ~has_b).alias("a"),
-        F.count_if(~has_a & has_b).alias("b"))
+    complete = all_present(MATCH_KEY)
+
+    def per_key(df: DataFrame, name: str) -> DataFrame:
+        return df.where(complete).groupBy(*MATCH_KEY).agg(F.count(F.lit(1)).alias(name))
+
+    def incomplete(df: DataFrame) -> DataFrame:
+        return df.where(~complete).agg(F.count(F.lit(1)).alias("rows"))
+
     zero = F.lit(0).cast("bigint")
-    return per_row.agg(
-        F.coalesce(F.sum("m"), zero).alias("matched_pairs"),
-        F.coalesce(F.sum("a"), zero).alias("current_only_rows"),
-        F.coalesce(F.sum("b"), zero).alias("prior_only_rows"),
-        F.coalesce(F.sum(F.col("m") + F.col("a") + F.col("b")), zero).alias("merged_rows"),
-        F.count(F.lit(1)).alias("output_rows"),
-    )
+    none = F.lit(None).cast("bigint")
+    keys = per_key(current, "m").join(per_key(prior_day, "n"), list(MATCH_KEY), "full")
+    m, n = F.coalesce("m", zero), F.coalesce("n", zero)
+    by_key = keys.agg(
+        F.coalesce(F.sum(m * n), zero).alias("matched_pairs"),
+        F.coalesce(F.sum(F.when(n == 0, m)), zero).alias("current_only_rows"),
+        F.coalesce(F.sum(F.when(m == 0, n)), zero).alias("prior_only_rows"),
+        none.alias("output_rows"))
+    unmatchable = (incomplete(current).select(
+        zero.alias("matched_pairs"), F.col("rows").alias("current_only_rows"),
+        zero.alias("prior_only_rows"), none.alias("output_rows"))
+        .unionByName(incomplete(prior_day).select(
+            zero.alias("matched_pairs"), zero.alias("current_only_rows"),
+            F.col("rows").alias("prior_only_rows"), none.alias("output_rows"))))
+    output = yoy_combine(current, prior_day).agg(
+        none.alias("matched_pairs"), none.alias("current_only_rows"),
+        none.alias("prior_only_rows"), F.count(F.lit(1)).alias("output_rows"))
+    # Four one-row aggregates folded into the single result row.
+    parts = by_key.unionByName(unmatchable).unionByName(output)
+    totals = parts.agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in
+                         ("matched_pairs", "current_only_rows", "prior_only_rows", "output_rows")])
+    return totals.select(
+        "matched_pairs", "current_only_rows", "prior_only_rows",
+        (F.col("matched_pairs") + F.col("current_only_rows") + F.col("prior_only_rows"))
+        .alias("merged_rows"),
+        "output_rows")

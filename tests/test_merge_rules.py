@@ -102,3 +102,12 @@ def test_empty_inputs_give_empty_output(spark):
 def test_merge_all_pairs_keeps_every_pair(spark):
     out = yoy_merge_all_pairs(current_df(spark, [A, A]), prior_df(spark, [B, B, B]))
     assert out.count() == 6
+
+
+def test_match_counts_count_pairs_without_listing_them(spark):
+    from seatwise.plans.combine import yoy_match_counts
+    [r] = yoy_match_counts(current_df(spark, [A, A, with_(A, key=None)]),
+                           prior_df(spark, [B, B, B, with_(B, bod_dt=D(2024, 3, 9))])).collect()
+    assert tuple(r) == (6, 1, 1, 8, 3)
+    [r] = yoy_match_counts(current_df(spark, []), prior_df(spark, [])).collect()
+    assert tuple(r) == (0, 0, 0, 0, 0)
