@@ -109,7 +109,7 @@ def merge_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
                      prefer_right: Iterable[str] = (), left_if_present: Iterable[str] = (),
                      how: str = "full", keep_markers: bool = False,
-                     drop_copies: bool = False) -> DataFrame:
+                     drop_copies: bool = False, expose: Iterable[str] = ()) -> DataFrame:
     """Full outer equi-join with one output column per input column name.
 
     * keys come from the left row if there is one, else from the right row;
@@ -123,7 +123,9 @@ def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
     ``how`` may narrow the join to ``inner``, ``left`` or ``right`` with the
     same column rules.  ``keep_markers`` keeps the presence markers.
     ``drop_copies`` drops exact repeated input rows before the join; use it
-    only when the result is de-duplicated afterwards.
+    only when the result is de-duplicated afterwards.  Each shared column
+    named in ``expose`` is also returned as each side saw it, as
+    ``__left_<name>`` and ``__right_<name>``.
     """
     prefer_right, left_if_present = set(prefer_right), set(left_if_present)
     shared = (set(left.columns) & set(right.columns)) - set(keys)
@@ -147,6 +149,9 @@ def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
     if keep_markers:
         cols += [left_present.alias(_LEFT_PRESENT),
                  F.col(f"r.{_RIGHT_PRESENT}").isNotNull().alias(_RIGHT_PRESENT)]
+    for name in expose:
+        cols += [F.col(f"l.{name}").alias(f"__left_{name}"),
+                 F.col(f"r.{name}").alias(f"__right_{name}")]
     return joined.select(*cols)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.keys import all_present, key_part_columns
 from seatwise.operators.relational import (
-    distinct_rows, full_outer_merge, left_only, merge_sides, project_alias,
+    distinct_rows, full_outer_merge, left_only, project_alias,
 )
 from seatwise.schema import (
     CURRENT_COLUMNS, MATCH_KEY, PRIOR_DAY_COLUMNS, PRIOR_DAY_RENAMES, YOY_FIELDS,
@@ -158,27 +158,17 @@ def yoy_combine_with_sides(current: DataFrame, prior_day: DataFrame) -> DataFram
     NULL.  One grouped aggregate replaces the plain de-duplication, so this
     costs the same single shuffle.
     """
-    a = current_side(current)
-    b = prior_day_renamed(prior_day)
-    joined = merge_sides(a, b, MATCH_KEY, "full", drop_copies=True)
-    has_a = F.col(f"l.{CURRENT_PRESENT}").isNotNull()
-    has_b = F.col(f"r.{PRIOR_PRESENT}").isNotNull()
-    cols = []
-    for name in dict.fromkeys(list(a.columns) + list(b.columns)):
-        lc, rc = F.col(f"l.{name}"), F.col(f"r.{name}")
-        if name in MATCH_KEY or name == "flt_date":
-            cols.append(F.when(has_a, lc).otherwise(rc).alias(name))
-        elif name == "route":
-            cols.append(F.coalesce(rc, lc).alias(name))
-        elif name in a.columns:
-            cols.append(lc.alias(name))
-        else:
-            cols.append(rc.alias(name))
-    source = (F.when(has_b & F.col("r.route").isNotNull(), 1)
-              .when(has_a & F.col("l.route").isNotNull(), 2)
+    merged = full_outer_merge(
+        current_side(current), prior_day_renamed(prior_day), MATCH_KEY,
+        prefer_right=("route",), left_if_present=("flt_date",), keep_markers=True,
+        drop_copies=True, expose=("route",),
+    )
+    has_a, has_b = F.col(CURRENT_PRESENT), F.col(PRIOR_PRESENT)
+    source = (F.when(has_b & F.col("__right_route").isNotNull(), 1)
+              .when(has_a & F.col("__left_route").isNotNull(), 2)
               .otherwise(3))
-    flagged = joined.select(
-        *cols,
+    flagged = merged.select(
+        *[c for c in merged.columns if not c.startswith("__")],
         (has_a & has_b).alias("__matched"), has_a.alias("__has_current"),
         has_b.alias("__has_prior"), source.alias("__route_source"),
     )
