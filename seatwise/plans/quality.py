@@ -7,14 +7,12 @@ landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.keys import all_present, any_null, key_field_count, malformed_key
 from seatwise.operators.relational import null_safe_row_match
-from seatwise.plans.combine import current_side, prior_day_renamed
+from seatwise.plans.combine import current_side
 from seatwise.schema import CURRENT_COLUMNS, MATCH_KEY, PRIOR_DAY_COLUMNS, YOY_COLUMNS
 
 CURRENT_TABLE = "inventory_current"
@@ -171,11 +169,6 @@ def target_overlap(combined: DataFrame, current: DataFrame, prior_day: DataFrame
     return rows.unionByName(dates).agg(*[F.max(c).alias(c) for c in rows.columns])
 
 
-def distinct_inventory(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The listed columns with exact repeated rows kept once."""
-    return df.select(*columns).distinct()
-
-
 def current_distinct(current: DataFrame) -> DataFrame:
     """The current table's 34 columns with exact repeats kept once."""
     return current_side(current).distinct()
@@ -190,7 +183,3 @@ def target_repeats_removed(target: DataFrame) -> DataFrame:
     """The year-over-year target with each distinct stored row kept once."""
     return target.distinct()
 
-
-def prior_day_as_yoy(prior_day: DataFrame) -> DataFrame:
-    """The prior-day table under its year-over-year column names."""
-    return prior_day_renamed(prior_day)
