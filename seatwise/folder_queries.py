@@ -236,6 +236,11 @@ def sub_reved_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sub_reved_quantiles_approx(yoy_combine(spark, folder))
 
 
+def yoy_booking_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Reservations of the three periods by days before departure."""
+    return reports.booking_curve(yoy_combine(spark, folder))
+
+
 def shuttle_route_yoy(spark: SparkSession, folder: str, departure: str = SHUTTLE_DEPARTURE,
                       arrival: str = SHUTTLE_ARRIVAL) -> DataFrame:
     """The year-over-year rows of one airport pair (the hub shuttle by default)."""

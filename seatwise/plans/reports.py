@@ -134,3 +134,15 @@ def latest_snapshot(current: DataFrame) -> DataFrame:
     cond = [rows[c].eqNullSafe(latest[c]) for c in group] + [rows["bod_dt"] == latest["__latest"]]
     return rows.join(latest, cond, "left_semi")
 
+
+
+def booking_curve(yoy: DataFrame) -> DataFrame:
+    """Reservations of the three periods by days before departure.
+
+    ``days_before_departure`` is the flight date minus the snapshot date
+    (negative for corrections taken after departure); rows lacking either
+    date form the NULL group.  Comparing the curves shows whether this year's
+    bookings come in earlier or later than last year's.
+    """
+    dbd = F.datediff(F.col("flt_date"), F.col("bod_dt")).alias("days_before_departure")
+    return yoy.groupBy(dbd).agg(*_sums(_PERIOD_SUMS), F.count(F.lit(1)).alias("rows"))

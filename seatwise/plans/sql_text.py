@@ -328,3 +328,10 @@ CURRENT_STREAM_DISTINCT_SQL = """
 SELECT key, bod_dt, bkg_cls_cd, sub_cls_cd, flt_date, num_of_sub_reved
 FROM (SELECT DISTINCT * FROM inventory_current)
 """
+
+YOY_BOOKING_CURVE_SQL = f"""
+WITH {_COMBINED}
+SELECT CAST(flt_date - bod_dt AS INTEGER) AS days_before_departure, {_SUB_REVED_SUMS},
+       count(*) AS rows
+FROM c GROUP BY ALL
+"""

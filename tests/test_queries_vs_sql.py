@@ -16,6 +16,7 @@ CASES = {
     "yoy_prior_only": (fq.yoy_prior_only, S.YOY_PRIOR_ONLY_SQL),
     "yoy_combine_window": (fq.yoy_combine_window, S.YOY_COMBINE_WINDOW_SQL),
     "shuttle_route_yoy": (fq.shuttle_route_yoy, S.SHUTTLE_ROUTE_YOY_SQL),
+    "yoy_booking_curve": (fq.yoy_booking_curve, S.YOY_BOOKING_CURVE_SQL),
     "yoy_match_counts": (fq.yoy_match_counts, S.YOY_MATCH_COUNTS_SQL),
     "route_source_counts": (fq.route_source_counts, S.ROUTE_SOURCE_COUNTS_SQL),
     "yoy_rows_per_flight_date": (fq.yoy_rows_per_flight_date, S.YOY_ROWS_PER_FLIGHT_DATE_SQL),
