@@ -6,7 +6,7 @@ import pytest
 
 from seatwise import folder_queries as fq
 from seatwise.plans import sql_text as S
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 CASES = {
     "yoy_combine": (fq.yoy_combine, S.YOY_COMBINE_SQL),
