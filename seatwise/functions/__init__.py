@@ -1 +1 @@
-"""functions."""
+"""Column expressions: composite-key decoding, validation and NULL tests."""

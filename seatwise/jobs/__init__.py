@@ -1 +1 @@
-"""jobs."""
+"""Configured loads: job lookup and checks, appends, date replacement and backfill."""

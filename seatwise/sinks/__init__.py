@@ -1,0 +1 @@
+"""Where results go: catalog tables, partitioned folders and external databases."""

@@ -1 +1 @@
-"""streaming."""
+"""Streaming forms of the merge and of input de-duplication."""
