@@ -59,12 +59,6 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def typed_nulls(df: DataFrame, columns: Iterable[str]) -> list[Column]:
-    """A NULL of each named column's type, under the column's name."""
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    return [F.lit(None).cast(types[c]).alias(c) for c in columns]
-
-
 def _spread_key(df: DataFrame, keys: Sequence[str]) -> Column:
     """0 for rows that can match; a row hash bucket (1..N) for the others."""
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD)) + 1
