@@ -155,14 +155,16 @@ def target_overlap(combined: DataFrame, current: DataFrame, prior_day: DataFrame
     load_dates = current.select("bod_dt").union(prior_day.select("bod_dt")).distinct()
     tgt = target.select(*target.columns[:len(YOY_COLUMNS)]).toDF(*YOY_COLUMNS)
     tgt_in_load = tgt.join(load_dates, tgt["bod_dt"].eqNullSafe(load_dates["bod_dt"]), "left_semi")
-    marked = null_safe_row_match(combined, tgt_in_load.distinct(), how="left")
+    tgt_rows = tgt_in_load.distinct()
+    marked = null_safe_row_match(combined, tgt_rows, how="left")
     none = F.lit(None).cast("bigint")
     rows = marked.agg(F.count(F.lit(1)).alias("new_rows"),
                       F.count("__matched").alias("already_present"),
                       none.alias("overlapping_dates"))
     # Target dates that occur in the load are exactly the non-NULL dates of
-    # the target rows kept by the date cut.
-    dates = (tgt_in_load.where(F.col("bod_dt").isNotNull()).select("bod_dt").distinct()
+    # the target rows kept by the date cut; reading them from the same
+    # distinct rows lets Spark reuse that exchange instead of a second scan.
+    dates = (tgt_rows.where(F.col("bod_dt").isNotNull()).select("bod_dt").distinct()
              .agg(none.alias("new_rows"), none.alias("already_present"),
                   F.count(F.lit(1)).alias("overlapping_dates")))
     # Two one-row aggregates folded into one row.
