@@ -53,3 +53,68 @@ def merge_all_pairs(current: list[dict], prior: list[dict]) -> list[tuple]:
 
 def combine(current: list[dict], prior: list[dict]) -> set[tuple]:
     return set(merge_all_pairs(current, prior))
+
+
+def complete(row: dict) -> bool:
+    return all(row.get(k) is not None for k in MATCH_KEY)
+
+
+def key_of(row: dict) -> tuple:
+    return tuple(row.get(k) for k in MATCH_KEY)
+
+
+def full_row(row: dict, columns) -> tuple:
+    return tuple(row.get(c) for c in columns)
+
+
+def fanout_keys(current: list[dict], prior: list[dict]) -> set[tuple]:
+    keys = {key_of(r) for r in current + prior if complete(r)}
+    out = set()
+    for k in keys:
+        a = [full_row(r, CURRENT_COLUMNS) for r in current if complete(r) and key_of(r) == k]
+        b = [full_row(r, PRIOR_DAY_COLUMNS) for r in prior if complete(r) and key_of(r) == k]
+        if len(a) > 1 or len(b) > 1:
+            out.add(k + (len(a), len(b), len(set(a)), len(set(b)), len(a) * len(b)))
+    return out
+
+
+def conflicting_resends(rows: list[dict]) -> set[tuple]:
+    out = set()
+    for k in {key_of(r) for r in rows if complete(r)}:
+        values = [r.get("num_of_sub_reved") for r in rows if complete(r) and key_of(r) == k]
+        distinct = set(values)
+        if len(distinct) > 1:
+            present = [v for v in values if v is not None]
+            out.add(k + (len(distinct), min(present, default=None), max(present, default=None),
+                         len(values)))
+    return out
+
+
+def value_disagreements(current: list[dict], prior: list[dict], column: str) -> set[tuple]:
+    out = set()
+    for a in current:
+        for b in prior:
+            if matches(a, b) and a.get(column) != b.get(column):
+                out.add(key_of(a) + (a.get(column), b.get(column)))
+    return out
+
+
+def match_counts(current: list[dict], prior: list[dict]) -> tuple:
+    pairs = sum(1 for a in current for b in prior if matches(a, b))
+    a_only = sum(1 for a in current if not any(matches(a, b) for b in prior))
+    b_only = sum(1 for b in prior if not any(matches(a, b) for a in current))
+    return pairs, a_only, b_only, pairs + a_only + b_only, len(combine(current, prior))
+
+
+def latest_snapshot(current: list[dict]) -> set[tuple]:
+    cols = ("key", "bkg_cls_cd", "sub_cls_cd", "bod_dt", "flt_date", "num_of_sub_reved",
+            "snap_shot_flg")
+    out = set()
+    for r in current:
+        group = (r.get("key"), r.get("bkg_cls_cd"), r.get("sub_cls_cd"))
+        dates = [o.get("bod_dt") for o in current
+                 if (o.get("key"), o.get("bkg_cls_cd"), o.get("sub_cls_cd")) == group
+                 and o.get("bod_dt") is not None]
+        if dates and r.get("bod_dt") == max(dates):
+            out.add(tuple(r.get(c) for c in cols))
+    return out
