@@ -17,7 +17,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="seatwise-tests", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="seatwise-warehouse-")
+    session = build_session("local[4]", app_name="seatwise-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="seatwise-tests-"))
