@@ -335,3 +335,51 @@ SELECT CAST(flt_date - bod_dt AS INTEGER) AS days_before_departure, {_SUB_REVED_
        count(*) AS rows
 FROM c GROUP BY ALL
 """
+
+
+def _required_rows() -> str:
+    from seatwise.schema import CURRENT_FIELDS, PRIOR_DAY_FIELDS, YOY_FIELDS
+    names = {"string": "VARCHAR", "date": "DATE", "int": "INTEGER", "bigint": "BIGINT"}
+    rows = []
+    for table, fields in (("inventory_current", CURRENT_FIELDS),
+                          ("inventory_prior_day", PRIOR_DAY_FIELDS),
+                          ("inventory_yoy", YOY_FIELDS)):
+        for pos, (col, dtype) in enumerate(fields, 1):
+            rows.append(f"('{table}', '{col}', {pos}, '{names[dtype.simpleString()]}')")
+    return ",\n    ".join(rows)
+
+
+# A found type can hold a required type when it is the same, a wider
+# integer or decimal, a timestamp for a date, or a string for anything.
+INPUT_SCHEMA_CHECK_SQL = f"""
+WITH required(table_name, column_name, pos, need) AS (VALUES
+    {_required_rows()}
+),
+found AS (
+    SELECT table_name, column_name, ordinal_position AS pos, data_type AS have
+    FROM information_schema.columns
+    WHERE table_name IN ('inventory_current', 'inventory_prior_day', 'inventory_yoy')
+),
+matched AS (
+    SELECT r.table_name, r.column_name, r.need, f.have
+    FROM required r LEFT JOIN found f
+      ON f.table_name = r.table_name
+     AND (CASE WHEN r.table_name = 'inventory_yoy' THEN f.pos = r.pos
+               ELSE lower(f.column_name) = lower(r.column_name) END)
+)
+SELECT table_name, column_name,
+       CASE WHEN have IS NULL THEN 'missing' ELSE 'type' END AS problem
+FROM matched
+WHERE have IS NULL OR NOT (
+    have = need
+    OR have = 'VARCHAR'
+    OR (need = 'INTEGER' AND (have IN ('BIGINT', 'HUGEINT', 'DOUBLE')
+                              OR (have LIKE 'DECIMAL%' AND
+                                  TRY_CAST(regexp_extract(have, '\\((\\d+),', 1) AS INTEGER)
+                                  - TRY_CAST(regexp_extract(have, ',(\\d+)\\)', 1) AS INTEGER) >= 10)))
+    OR (need = 'BIGINT' AND (have = 'HUGEINT'
+                             OR (have LIKE 'DECIMAL%' AND
+                                 TRY_CAST(regexp_extract(have, '\\((\\d+),', 1) AS INTEGER)
+                                 - TRY_CAST(regexp_extract(have, ',(\\d+)\\)', 1) AS INTEGER) >= 19)))
+    OR (need = 'DATE' AND have LIKE 'TIMESTAMP%'))
+"""

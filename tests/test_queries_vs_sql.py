@@ -48,6 +48,7 @@ CASES = {
     "yoy_target_overlap": (fq.yoy_target_overlap, S.YOY_TARGET_OVERLAP_SQL),
     "current_latest_snapshot": (fq.current_latest_snapshot, S.CURRENT_LATEST_SNAPSHOT_SQL),
     "config_lookup": (fq.config_lookup, S.CONFIG_LOOKUP_SQL),
+    "input_schema_check": (fq.input_schema_check, S.INPUT_SCHEMA_CHECK_SQL),
     "yoy_load_partitioned": (fq.yoy_load_partitioned, S.YOY_COMBINE_SQL),
 }
 
