@@ -111,24 +111,25 @@ def _without_passages(table: pa.Table, earlier: pa.Table, window: int) -> pa.Tab
         done += len(at)
         n_words.append(words.counts)
         n_removed.append(ta.per_text(gone, words.first))
-        kept += words.joined(~gone)
+        kept += words.remaining(gone)
     counts = (pa.array(np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64)) for x in (n_words, n_removed))
-    return pa.table([table["doc_id"], *counts, pa.array(kept, pa.binary()).cast(pa.string())],
-                    names=["doc_id", "n_words", "n_removed", "kept_text"])
+    return pa.table([table["doc_id"], *counts, pa.array(kept, pa.binary()).cast(pa.string()), table["other"]],
+                    names=["doc_id", "n_words", "n_removed", "kept_text", "other"])
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every document.
+    """``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and, as ``other``, the other columns of every document.
 
-    Words end at white space and are compared unchanged.  ``kept_text`` joins
-    the words that stay by one space.  Windows are judged on the given texts,
-    not on what is left of them.  Null texts and texts without words have
+    Words end at white space and are compared unchanged.  ``kept_text`` is the
+    text without the removed words and the white space after each.  Windows are
+    judged on the given texts, not on what is left of them.  Null texts have
     ``n_words`` 0 and an empty ``kept_text``; a text shorter than ``window``
     keeps all words.  Rows that repeat a ``doc_id`` do not make each other's
     passages repeated.  Rows without a ``doc_id`` have no place in the order and
     are left out.  ``window`` must exceed ``PERIOD``.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    other = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")), F.lit(None).cast("int").alias("_"))
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"), other.alias("other")).where("doc_id is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(LEAST_BLOCKS, -(-size // BLOCK_BYTES))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("long"))
@@ -144,4 +145,4 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
                .where("first_owner < owner").select("block", "passage", F.col("first_owner").alias("owner")))
     return by_block.cogroup(earlier.groupBy("block")).applyInArrow(
         lambda texts, found: _without_passages(texts, found, window),
-        "doc_id long, n_words long, n_removed long, kept_text string")
+        f"doc_id long, n_words long, n_removed long, kept_text string, other {rows.schema['other'].dataType.simpleString()}")

@@ -89,13 +89,19 @@ class Words:
     def hashes(self) -> np.ndarray:
         return segment_hashes(self.data, self.starts, self.ends)
 
-    def joined(self, keep: np.ndarray) -> list[bytes]:
-        """Each text's kept words, in order, joined by one space."""
-        data, starts, ends = self.data.tobytes(), self.starts.tolist(), self.ends.tolist()
-        out = []
-        for a, b in zip(self.first[:-1].tolist(), self.first[1:].tolist(), strict=True):
-            kept = np.flatnonzero(keep[a:b]) + a
-            out.append(b" ".join([data[starts[i]:ends[i]] for i in kept.tolist()]))
+    def remaining(self, gone: np.ndarray) -> list[bytes]:
+        """Each text without its ``gone`` words and the white space after them."""
+        data, out = self.data.tobytes(), []
+        change = np.diff(np.concatenate([[0], gone.astype(np.int8), [0]]))
+        cut_from, cut_to = np.flatnonzero(change[:-1] > 0), np.flatnonzero(change < 0)
+        for text, (a, b) in enumerate(zip(self.first[:-1].tolist(), self.first[1:].tolist(), strict=True)):
+            at, end = int(self.offsets[text]), int(self.offsets[text + 1])
+            parts = []
+            for i in range(np.searchsorted(cut_to, a, "right"), np.searchsorted(cut_from, b)):  # cuts that touch this text
+                start, stop = max(int(cut_from[i]), a), min(int(cut_to[i]), b)
+                parts.append(data[at:int(self.starts[start])])
+                at = int(self.starts[stop]) if stop < b else end
+            out.append(b"".join([*parts, data[at:end]]))
         return out
 
 
