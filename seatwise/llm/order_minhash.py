@@ -104,6 +104,8 @@ def similar_in_order(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARIT
     n, m = len(a), len(b)
     least = int(np.ceil(round(similarity / (1 + similarity) * (n + m), 6)))
     limit, middle = n + m - 2 * least, n + m - 2 * least + 1
+    if limit < 0:
+        return False
     reach = np.full(2 * limit + 3, -1)
     reach[middle + 1] = 0
     for unaligned in range(limit + 1):

@@ -3,8 +3,9 @@
 Every tag (with its place in the page) and every block of text is a token.  The
 tokens of a host that occur equally often on each of its pages form an
 equivalence class; a class that holds enough tags and spans enough pages is a
-part of the host's template, and classes nest as their tags do.  Text in the
-template is the same on all pages and is no content.  What pages put between
+part of the host's template, and classes nest as their tags do.  Text that
+shares its class with the tag around it is all that this tag ever holds; it is
+part of the template and no content.  What pages put between
 template tokens are slots; those outside menus, headers, adverts and the like
 are the main text.
 """
@@ -118,17 +119,17 @@ def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found: dict[tuple[str, int], list[int]] = {}
         for host, url, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             places, blocks = read_page(page)
-            tokens = Counter((_hash(place), 1) for place in places)
-            tokens.update((_hash(f"{place}\n{text}"), 0) for place, text, _, _ in blocks)
+            tokens = Counter((_hash(place), _hash(place)) for place in places)
+            tokens.update((_hash(f"{place}\n{text}"), _hash(place)) for place, text, _, _ in blocks)
             name = _hash(url)
-            for (token, tag), count in tokens.items():
-                entry = found.setdefault((host, token), [tag, 0, 0])
+            for (token, place), count in tokens.items():
+                entry = found.setdefault((host, token), [place, 0, 0])
                 entry[1] ^= _hash(f"{name} {count}")
                 entry[2] += 1
         columns = [np.array([x[i] for x in found.values()], np.uint64).view(np.int64) for i in range(3)]
         tokens = np.array([token for _, token in found], np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in found], pa.string()), pa.array(tokens), *map(pa.array, columns)],
-                                         names=["host", "token", "tag", "vector", "pages"])
+                                         names=["host", "token", "place", "vector", "pages"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -138,11 +139,14 @@ def host_templates(pages: DataFrame) -> DataFrame:
     as one hash that does not depend on the order of pages.
     """
     tokens = (pages.where("host <> '' and html is not null").select("host", "url", "html")
-              .mapInArrow(_token_batches, "host string, token long, tag long, vector long, pages long")
-              .groupBy("host", "token").agg(F.max("tag").alias("tag"), F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
+              .mapInArrow(_token_batches, "host string, token long, place long, vector long, pages long")
+              .groupBy("host", "token").agg(F.min("place").alias("place"), F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
               .where(F.col("pages") >= CLASS_PAGES))
-    classes = (tokens.groupBy("host", "vector").agg(F.sum("tag").alias("tags"), F.collect_list(F.when(F.col("tag") == 0, F.col("token"))).alias("texts"))
-               .where((F.col("tags") >= CLASS_TAGS) & (F.size("texts") > 0)))
+    is_tag = F.col("token") == F.col("place")
+    classes = (tokens.groupBy("host", "vector")
+               .agg(F.collect_list(F.when(is_tag, F.col("token"))).alias("tags"), F.collect_list(F.when(~is_tag, F.struct("token", "place"))).alias("texts"))
+               .where(F.size("tags") >= CLASS_TAGS)
+               .select("host", F.transform(F.filter("texts", lambda x: F.array_contains("tags", x["place"])), lambda x: x["token"]).alias("texts")))
     return classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
 
 
