@@ -20,7 +20,7 @@ from seatwise.session import materialize
 #: Slots of a frame for each source, and characters of a block.
 SLOTS_PER_SOURCE, BLOCK_CHARS = 16, 100_000
 #: Rows of one source that are numbered in one task.
-RUN_ROWS = 20_000
+RUN_ROWS = 2_000
 
 
 def tempered_weights(sizes: DataFrame, power: float = 0.5) -> DataFrame:
