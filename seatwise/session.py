@@ -70,6 +70,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def progress_root(spark: SparkSession) -> str:
+    """A shared folder that later sessions with the same settings find again.
+
+    ``setCheckpointDir`` makes a new folder below the one it is given, on every
+    call; the given one stays.
+    """
+    root = checkpoint_root(spark)
+    return root if spark.conf.get("spark.checkpoint.dir", None) else root.rpartition("/")[0]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/seatwise/{purpose}-{uuid.uuid4().hex}"
