@@ -11,6 +11,7 @@ in ``seatwise.plans`` and ``seatwise.jobs``; these functions only bind tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -133,10 +134,11 @@ def yoy_target_repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_keys(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Rows of either inventory table whose key does not decode cleanly.
 
-    The rows are written to the quarantine folder (a new folder under the
-    shared checkpoint folder unless given) and read back from it.
+    The rows are written to a new folder of their own inside the quarantine
+    folder (one under the shared checkpoint folder unless given) and read back
+    from it, so a rerun lists them once.
     """
-    path = quarantine or scratch_path(spark, "quarantine-malformed-keys")
+    path = f"{quarantine or scratch_path(spark, 'quarantine-malformed-keys')}/run-{uuid.uuid4().hex}"
     rows = quality.malformed_keys(*inventory_tables(spark, folder))
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -228,7 +230,19 @@ def yoy_airport_pair_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def yoy_distinct_flights_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct flight compartments per snapshot date."""
-    return reports.distinct_flights_approx(yoy_combine(spark, folder))
+    # Every input row keeps its key and date in the merge, so no join is needed to count them.
+    current, prior_day = (t.select("key", "bod_dt") for t in inventory_tables(spark, folder))
+    return reports.distinct_flights_approx(current.union(prior_day))
+
+
+def yoy_load_factor_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Reservations as a share of saleable seats per route and flight date, for the three periods."""
+    return reports.load_factor_by_route(yoy_combine(spark, folder))
+
+
+def yoy_schedule_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Departure times, arrival times and aircraft that differ from the same weekday last year."""
+    return reports.schedule_changes(yoy_combine(spark, folder))
 
 
 def sub_reved_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,7 +62,8 @@ def malformed_key(column: str | Column = "key", fields: int = 5,
     c = _col(column)
     d = re.escape(delimiter)
     field = rf"[^\s{d}]([^{d}]*[^\s{d}])?"
-    pattern = "^" + d.join([field] * fields) + "$"
+    # (?U): white space includes no-break and other Unicode spaces.
+    pattern = r"(?U)\A" + d.join([field] * fields) + r"\z"
     last = split_part(c, delimiter, fields)
     return (~c.rlike(pattern)) | last.rlike(r"\p{Ll}")
 

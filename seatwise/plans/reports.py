@@ -8,7 +8,7 @@ per task, not its rows, across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.keys import split_part
@@ -21,6 +21,8 @@ DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
+# Column endings of this year, the same date and the same weekday last year.
+_PERIODS = ("", "_ly_dt", "_ly_day")
 _PERIOD_SUMS = (("num_of_sub_reved", "sub_reved"), ("num_of_sub_reved_ly_dt", "sub_reved_ly_dt"),
                 ("num_of_sub_reved_ly_day", "sub_reved_ly_day"))
 
@@ -146,3 +148,39 @@ def booking_curve(yoy: DataFrame) -> DataFrame:
     """
     dbd = F.datediff(F.col("flt_date"), F.col("bod_dt")).alias("days_before_departure")
     return yoy.groupBy(dbd).agg(*_sums(_PERIOD_SUMS), F.count(F.lit(1)).alias("rows"))
+
+
+def load_factor_by_route(yoy: DataFrame) -> DataFrame:
+    """Reservations over saleable seats per route and flight date, for the three periods.
+
+    A row's saleable seats are those of its whole flight compartment, so they
+    count once per compartment and snapshot.  A factor is NULL without
+    reservations or seats, and when the seats are 0.
+    """
+    per_snapshot = yoy.groupBy("route", "flt_date", "key", "bod_dt").agg(
+        *_sums(_PERIOD_SUMS), *(F.max(f"sales_seat{p}").alias(f"seats{p}") for p in _PERIODS))
+    names = [f"{what}{p}" for what in ("sub_reved", "seats") for p in _PERIODS]
+    totals = per_snapshot.groupBy("route", "flt_date").agg(*_sums([(n, n) for n in names]))
+    return totals.select("*", *((F.col(f"sub_reved{p}") / F.nullif(F.col(f"seats{p}"), F.lit(0))).alias(f"load_factor{p}")
+                                for p in _PERIODS))
+
+
+def schedule_changes(yoy: DataFrame) -> DataFrame:
+    """Departure times, arrival times and aircraft that differ from the same weekday last year.
+
+    Times compare as ``HHMM``, however they are written.  One row per distinct
+    change of a flight, with the first and last snapshot that shows it.
+    """
+    def hhmm(column: str) -> Column:
+        c = F.col(column)
+        return F.when(c.rlike(r"\A[0-9]{1,2}:[0-9]{2}\z"), F.lpad(F.replace(c, F.lit(":"), F.lit("")), 4, "0")).otherwise(c)
+
+    items = [("std", hhmm("std_ly_day"), hhmm("std")), ("sta", hhmm("sta_ly_day"), hhmm("sta")),
+             ("eqp_cd", F.col("eqp_cd_ly_day"), F.col("eqp_cd"))]
+    pairs = F.array(*(F.struct(F.lit(name).alias("item"), last.alias("last_year"), this.alias("this_year"))
+                      for name, last, this in items))
+    flight = ["flt_date", "ope_flt_no", "dep_ap", "arr_ap"]
+    changes = (yoy.select(*flight, "bod_dt", F.explode(F.filter(pairs, lambda x: x["last_year"] != x["this_year"])).alias("change"))
+               .select(*flight, "change.*", "bod_dt"))
+    return changes.groupBy(*flight, "item", "last_year", "this_year").agg(
+        F.min("bod_dt").alias("first_bod_dt"), F.max("bod_dt").alias("last_bod_dt"))

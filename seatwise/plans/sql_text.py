@@ -163,6 +163,36 @@ SELECT route, flt_date,
 FROM c GROUP BY route, flt_date
 """
 
+YOY_LOAD_FACTOR_BY_ROUTE_SQL = f"""
+WITH {_COMBINED}, s AS (
+    SELECT route, flt_date, key, bod_dt, sum(num_of_sub_reved) AS r, sum(num_of_sub_reved_ly_dt) AS r_dt,
+           sum(num_of_sub_reved_ly_day) AS r_day, max(sales_seat) AS s, max(sales_seat_ly_dt) AS s_dt,
+           max(sales_seat_ly_day) AS s_day
+    FROM c GROUP BY route, flt_date, key, bod_dt),
+t AS (SELECT route, flt_date, CAST(sum(r) AS BIGINT) AS r, CAST(sum(r_dt) AS BIGINT) AS r_dt,
+             CAST(sum(r_day) AS BIGINT) AS r_day, CAST(sum(s) AS BIGINT) AS s, CAST(sum(s_dt) AS BIGINT) AS s_dt,
+             CAST(sum(s_day) AS BIGINT) AS s_day
+      FROM s GROUP BY route, flt_date)
+SELECT route, flt_date, r AS sub_reved, r_dt AS sub_reved_ly_dt, r_day AS sub_reved_ly_day, s AS seats,
+       s_dt AS seats_ly_dt, s_day AS seats_ly_day, r / nullif(s, 0) AS load_factor,
+       r_dt / nullif(s_dt, 0) AS load_factor_ly_dt, r_day / nullif(s_day, 0) AS load_factor_ly_day
+FROM t
+"""
+
+YOY_SCHEDULE_CHANGES_SQL = f"""
+WITH {_COMBINED}, t AS (
+    SELECT flt_date, ope_flt_no, dep_ap, arr_ap, bod_dt, unnest(['std', 'sta', 'eqp_cd']) AS item,
+           unnest([std_ly_day, sta_ly_day, eqp_cd_ly_day]) AS a, unnest([std, sta, eqp_cd]) AS b FROM c),
+n AS (SELECT * REPLACE (
+          CASE WHEN item <> 'eqp_cd' AND regexp_full_match(a, '[0-9]{{1,2}}:[0-9]{{2}}')
+               THEN lpad(replace(a, ':', ''), 4, '0') ELSE a END AS a,
+          CASE WHEN item <> 'eqp_cd' AND regexp_full_match(b, '[0-9]{{1,2}}:[0-9]{{2}}')
+               THEN lpad(replace(b, ':', ''), 4, '0') ELSE b END AS b) FROM t)
+SELECT flt_date, ope_flt_no, dep_ap, arr_ap, item, a AS last_year, b AS this_year,
+       min(bod_dt) AS first_bod_dt, max(bod_dt) AS last_bod_dt
+FROM n WHERE a <> b GROUP BY ALL
+"""
+
 YOY_AIRPORT_PAIR_TOTALS_SQL = f"""
 WITH {_COMBINED}
 SELECT dep_ap, arr_ap, {_SUB_REVED_SUMS}, count(*) AS rows FROM c GROUP BY dep_ap, arr_ap

@@ -24,6 +24,8 @@ CASES = {
     "yoy_class_totals": (fq.yoy_class_totals, S.YOY_CLASS_TOTALS_SQL),
     "yoy_route_seat_km": (fq.yoy_route_seat_km, S.YOY_ROUTE_SEAT_KM_SQL),
     "yoy_airport_pair_totals": (fq.yoy_airport_pair_totals, S.YOY_AIRPORT_PAIR_TOTALS_SQL),
+    "yoy_load_factor_by_route": (fq.yoy_load_factor_by_route, S.YOY_LOAD_FACTOR_BY_ROUTE_SQL),
+    "yoy_schedule_changes": (fq.yoy_schedule_changes, S.YOY_SCHEDULE_CHANGES_SQL),
     "current_distinct": (fq.current_distinct, S.CURRENT_DISTINCT_SQL),
     "prior_day_distinct": (fq.prior_day_distinct, S.PRIOR_DAY_DISTINCT_SQL),
     "yoy_target_repeats_removed": (fq.yoy_target_repeats_removed, S.YOY_TARGET_REPEATS_REMOVED_SQL),
