@@ -182,8 +182,7 @@ def yoy_target_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def yoy_target_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of the next load the target already holds."""
     current, prior_day = inventory_tables(spark, folder)
-    return quality.target_overlap(combine.yoy_combine(current, prior_day), current, prior_day,
-                                  _target(spark, folder))
+    return quality.target_overlap(current, prior_day, _target(spark, folder))
 
 
 def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,6 +260,11 @@ def shuttle_route_yoy(spark: SparkSession, folder: str, departure: str = SHUTTLE
     return reports.airport_pair_yoy(*inventory_tables(spark, folder), departure, arrival)
 
 
+def prior_day_next_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The target's flights as the same-weekday-last-year table of the next annual cycle."""
+    return reports.prior_day_next_year(_target(spark, folder))
+
+
 def current_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The latest snapshot of each booking sub-class of each flight compartment."""
     return reports.latest_snapshot(parquet_table(spark, folder, "inventory_current"))

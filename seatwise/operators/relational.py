@@ -23,6 +23,9 @@ NULL_KEY_SPREAD = 4096
 _SPREAD = "__spread"
 _LEFT_PRESENT = "__left_present"
 _RIGHT_PRESENT = "__right_present"
+# How often each side of a merged row stores its part of it.
+LEFT_COPIES = "__left_copies"
+RIGHT_COPIES = "__right_copies"
 
 
 def project_alias(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
@@ -65,15 +68,16 @@ def _spread_key(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.when(any_null(keys), bucket).otherwise(F.lit(0))
 
 
-def _prepare(df: DataFrame, keys: Sequence[str], marker: str, drop_copies: bool = False
-             ) -> DataFrame:
+def _prepare(df: DataFrame, keys: Sequence[str], marker: str, drop_copies: bool = False,
+             copies: str | None = None) -> DataFrame:
     out = df.withColumn(_SPREAD, _spread_key(df, keys))
     if drop_copies:
         # Hash-partition on the join keys and drop exact copies inside each
         # partition: the join reuses this partitioning, so no exchange is
         # added, and a group of copies can no longer multiply with the other
         # side's rows.
-        out = out.repartition(*keys, _SPREAD).dropDuplicates()
+        out = out.repartition(*keys, _SPREAD)
+        out = out.groupBy(*out.columns).agg(F.count(F.lit(1)).alias(copies)) if copies else out.dropDuplicates()
     return out.withColumn(marker, F.lit(True))
 
 
@@ -85,7 +89,7 @@ def _join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
 
 
 def merge_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
-                drop_copies: bool = False) -> DataFrame:
+                drop_copies: bool = False, count_copies: bool = False) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``keys`` under plain ``=``.
 
     Rows with a NULL in any key match nothing (NULL = NULL is not true) but
@@ -93,17 +97,21 @@ def merge_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     both sides, prefixed ``l.`` and ``r.`` through DataFrame aliases, plus the
     presence markers ``__left_present`` and ``__right_present`` (NULL when a
     side is absent).  ``drop_copies`` removes exact repeated rows of each side
-    first, for callers that de-duplicate the result anyway.
+    first, for callers that de-duplicate the result anyway; ``count_copies``
+    then adds how often each side stored its row, as ``__left_copies`` and
+    ``__right_copies``.
     """
-    lp = _prepare(left, keys, _LEFT_PRESENT, drop_copies).alias("l")
-    rp = _prepare(right, keys, _RIGHT_PRESENT, drop_copies).alias("r")
+    left_copies, right_copies = (LEFT_COPIES, RIGHT_COPIES) if count_copies else (None, None)
+    lp = _prepare(left, keys, _LEFT_PRESENT, drop_copies, left_copies).alias("l")
+    rp = _prepare(right, keys, _RIGHT_PRESENT, drop_copies, right_copies).alias("r")
     return lp.join(rp, _join_condition(lp, rp, keys), how)
 
 
 def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
                      prefer_right: Iterable[str] = (), left_if_present: Iterable[str] = (),
                      how: str = "full", keep_markers: bool = False,
-                     drop_copies: bool = False, expose: Iterable[str] = ()) -> DataFrame:
+                     drop_copies: bool = False, expose: Iterable[str] = (),
+                     count_copies: bool = False) -> DataFrame:
     """Full outer equi-join with one output column per input column name.
 
     * keys come from the left row if there is one, else from the right row;
@@ -117,7 +125,8 @@ def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
     ``how`` may narrow the join to ``inner``, ``left`` or ``right`` with the
     same column rules.  ``keep_markers`` keeps the presence markers.
     ``drop_copies`` drops exact repeated input rows before the join; use it
-    only when the result is de-duplicated afterwards.  Each shared column
+    only when the result is de-duplicated afterwards; ``count_copies`` adds how
+    often each side stored its row (NULL for an absent side).  Each shared column
     named in ``expose`` is also returned as each side saw it, as
     ``__left_<name>`` and ``__right_<name>``.
     """
@@ -126,7 +135,7 @@ def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
     undecided = shared - prefer_right - left_if_present
     if undecided:
         raise ValueError(f"no precedence rule for shared columns {sorted(undecided)}")
-    joined = merge_sides(left, right, keys, how, drop_copies)
+    joined = merge_sides(left, right, keys, how, drop_copies, count_copies)
     left_present = F.col(f"l.{_LEFT_PRESENT}").isNotNull()
 
     def resolve(name: str) -> Column:
@@ -143,22 +152,14 @@ def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
     if keep_markers:
         cols += [left_present.alias(_LEFT_PRESENT),
                  F.col(f"r.{_RIGHT_PRESENT}").isNotNull().alias(_RIGHT_PRESENT)]
+    if count_copies:
+        cols += [F.col(LEFT_COPIES), F.col(RIGHT_COPIES)]
     for name in expose:
         cols += [F.col(f"l.{name}").alias(f"__left_{name}"),
                  F.col(f"r.{name}").alias(f"__right_{name}")]
     return joined.select(*cols)
 
 
-def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str], **rules) -> DataFrame:
-    """Pairs of rows equal on every key; NULL keys never match."""
-    return full_outer_merge(left, right, keys, how="inner", **rules)
-
-
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], **rules) -> DataFrame:
-    """Every left row with its matches, or once with a NULL right side."""
-    return full_outer_merge(left, right, keys, how="left", **rules)
-
-
 def left_only(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left rows with no right row on the same keys (NULL keys never match).
 
@@ -168,11 +169,6 @@ def left_only(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right.select(*keys), [left[k] == right[k] for k in keys], "left_anti")
 
 
-def right_only(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Right rows with no left row on the same keys."""
-    return left_only(right, left, keys)
-
-
 def null_safe_row_match(left: DataFrame, right: DataFrame, how: str = "left_semi") -> DataFrame:
     """Join whole rows: equal in every column by position, NULL equal to NULL.
 

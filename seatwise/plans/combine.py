@@ -25,9 +25,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.keys import all_present, key_part_columns
+from seatwise.functions.keys import key_part_columns
 from seatwise.operators.relational import (
-    distinct_rows, full_outer_merge, left_only, project_alias,
+    LEFT_COPIES, RIGHT_COPIES, distinct_rows, full_outer_merge, left_only, project_alias,
 )
 from seatwise.schema import (
     CURRENT_COLUMNS, MATCH_KEY, PRIOR_DAY_COLUMNS, PRIOR_DAY_RENAMES, YOY_FIELDS,
@@ -216,42 +216,17 @@ def yoy_match_counts(current: DataFrame, prior_day: DataFrame) -> DataFrame:
     merged rows before de-duplication (each stored row separately);
     ``merged_rows`` is their sum and ``output_rows`` the row count after it.
 
-    The first three come from row counts per match key (``m`` current and
-    ``n`` prior-day rows give ``m * n`` pairs), so no key's pairs are ever
-    produced just to be counted; only ``output_rows`` needs the merge itself.
+    One merge of distinct rows yields them all: each row carries how often its
+    sides stored it, and a pair stored ``m`` and ``n`` times counts ``m * n``, so
+    copies are never paired just to be counted.
     """
-    complete = all_present(MATCH_KEY)
-
-    def per_key(df: DataFrame, name: str) -> DataFrame:
-        return df.where(complete).groupBy(*MATCH_KEY).agg(F.count(F.lit(1)).alias(name))
-
-    def incomplete(df: DataFrame) -> DataFrame:
-        return df.where(~complete).agg(F.count(F.lit(1)).alias("rows"))
-
-    zero = F.lit(0).cast("bigint")
-    none = F.lit(None).cast("bigint")
-    keys = per_key(current, "m").join(per_key(prior_day, "n"), list(MATCH_KEY), "full")
-    m, n = F.coalesce("m", zero), F.coalesce("n", zero)
-    by_key = keys.agg(
-        F.coalesce(F.sum(m * n), zero).alias("matched_pairs"),
-        F.coalesce(F.sum(F.when(n == 0, m)), zero).alias("current_only_rows"),
-        F.coalesce(F.sum(F.when(m == 0, n)), zero).alias("prior_only_rows"),
-        none.alias("output_rows"))
-    unmatchable = (incomplete(current).select(
-        zero.alias("matched_pairs"), F.col("rows").alias("current_only_rows"),
-        zero.alias("prior_only_rows"), none.alias("output_rows"))
-        .unionByName(incomplete(prior_day).select(
-            zero.alias("matched_pairs"), zero.alias("current_only_rows"),
-            F.col("rows").alias("prior_only_rows"), none.alias("output_rows"))))
-    output = yoy_combine(current, prior_day).agg(
-        none.alias("matched_pairs"), none.alias("current_only_rows"),
-        none.alias("prior_only_rows"), F.count(F.lit(1)).alias("output_rows"))
-    # Four one-row aggregates folded into the single result row.
-    parts = by_key.unionByName(unmatchable).unionByName(output)
-    totals = parts.agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in
-                         ("matched_pairs", "current_only_rows", "prior_only_rows", "output_rows")])
-    return totals.select(
-        "matched_pairs", "current_only_rows", "prior_only_rows",
-        (F.col("matched_pairs") + F.col("current_only_rows") + F.col("prior_only_rows"))
-        .alias("merged_rows"),
-        "output_rows")
+    merged = full_outer_merge(
+        current_side(current), prior_day_renamed(prior_day), MATCH_KEY, prefer_right=("route",),
+        left_if_present=("flt_date",), drop_copies=True, count_copies=True)
+    m, n = F.col(LEFT_COPIES), F.col(RIGHT_COPIES)
+    counts = {"matched_pairs": m * n, "current_only_rows": F.when(n.isNull(), m), "prior_only_rows": F.when(m.isNull(), n)}
+    per_row = merged.groupBy(*(c for c in merged.columns if c not in (LEFT_COPIES, RIGHT_COPIES))).agg(
+        *(F.sum(value).alias(name) for name, value in counts.items()))
+    totals = per_row.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+                         F.count(F.lit(1)).alias("output_rows"))
+    return totals.select(*counts, sum(F.col(name) for name in counts).alias("merged_rows"), "output_rows")

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.keys import all_present, any_null, key_field_count, malformed_key
-from seatwise.operators.relational import null_safe_row_match
-from seatwise.plans.combine import current_side
-from seatwise.schema import CURRENT_COLUMNS, MATCH_KEY, PRIOR_DAY_COLUMNS, YOY_COLUMNS
+from seatwise.plans.combine import current_side, merged_columns, to_yoy_layout
+from seatwise.schema import CURRENT_COLUMNS, MATCH_KEY, PRIOR_DAY_COLUMNS, YOY_COLUMNS, YOY_FIELDS
 
 CURRENT_TABLE = "inventory_current"
 PRIOR_DAY_TABLE = "inventory_prior_day"
@@ -140,35 +139,30 @@ def target_duplicate_groups(target: DataFrame) -> DataFrame:
             .select(*MATCH_KEY, F.col("count").alias("copies")))
 
 
-def target_overlap(combined: DataFrame, current: DataFrame, prior_day: DataFrame,
-                   target: DataFrame) -> DataFrame:
-    """How much of a load the target already holds.
+def target_overlap(current: DataFrame, prior_day: DataFrame, target: DataFrame) -> DataFrame:
+    """How much of the next load of the two inputs the target already holds.
 
     ``new_rows``: rows of the load; ``already_present``: those equal in every
     column (by position, NULL equal to NULL) to some target row;
     ``overlapping_dates``: non-NULL snapshot dates present in both.  Every
     input row yields a merged row with its own ``bod_dt``, so the load's dates
-    are read from the inputs' ``bod_dt`` columns alone.  Only target rows
-    whose date occurs in the load can equal a load row, so the target is cut
-    to those dates before the whole-row comparison.
+    are read from the inputs' ``bod_dt`` columns alone, and only target rows of
+    those dates are compared.  Both sides are tagged and grouped together once
+    by the whole row, which also removes the load's repeats.
     """
     load_dates = current.select("bod_dt").union(prior_day.select("bod_dt")).distinct()
-    tgt = target.select(*target.columns[:len(YOY_COLUMNS)]).toDF(*YOY_COLUMNS)
-    tgt_in_load = tgt.join(load_dates, tgt["bod_dt"].eqNullSafe(load_dates["bod_dt"]), "left_semi")
-    tgt_rows = tgt_in_load.distinct()
-    marked = null_safe_row_match(combined, tgt_rows, how="left")
-    none = F.lit(None).cast("bigint")
-    rows = marked.agg(F.count(F.lit(1)).alias("new_rows"),
-                      F.count("__matched").alias("already_present"),
-                      none.alias("overlapping_dates"))
-    # Target dates that occur in the load are exactly the non-NULL dates of
-    # the target rows kept by the date cut; reading them from the same
-    # distinct rows lets Spark reuse that exchange instead of a second scan.
-    dates = (tgt_rows.where(F.col("bod_dt").isNotNull()).select("bod_dt").distinct()
-             .agg(none.alias("new_rows"), none.alias("already_present"),
-                  F.count(F.lit(1)).alias("overlapping_dates")))
-    # Two one-row aggregates folded into one row.
-    return rows.unionByName(dates).agg(*[F.max(c).alias(c) for c in rows.columns])
+    held = target.select(*(F.col(c).cast(dtype).alias(name) for c, (name, dtype) in zip(target.columns, YOY_FIELDS)))
+    held = held.join(load_dates, held["bod_dt"].eqNullSafe(load_dates["bod_dt"]), "left_semi")
+    load = to_yoy_layout(merged_columns(current, prior_day, drop_copies=True))
+    tagged = load.withColumn("__new", F.lit(True)).union(held.withColumn("__new", F.lit(False)))
+    rows = tagged.groupBy(*YOY_COLUMNS).agg(F.max("__new").alias("new"), F.max(~F.col("__new")).alias("held"))
+    dates = rows.groupBy("bod_dt").agg(F.count_if("new").alias("new_rows"),
+                                       F.count_if(F.col("new") & F.col("held")).alias("already_present"),
+                                       F.max("held").alias("held"))
+    zero = F.lit(0).cast("bigint")
+    return dates.agg(F.coalesce(F.sum("new_rows"), zero).alias("new_rows"),
+                     F.coalesce(F.sum("already_present"), zero).alias("already_present"),
+                     F.count_if(F.col("bod_dt").isNotNull() & F.col("held")).alias("overlapping_dates"))
 
 
 def current_distinct(current: DataFrame) -> DataFrame:

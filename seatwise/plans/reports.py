@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.keys import split_part
 from seatwise.plans.combine import yoy_combine
-from seatwise.schema import KEY_DELIMITER
+from seatwise.schema import KEY_DELIMITER, PRIOR_DAY_COLUMNS
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps every
 # reported count well inside 5% of the exact value.
@@ -184,3 +184,23 @@ def schedule_changes(yoy: DataFrame) -> DataFrame:
                .select(*flight, "change.*", "bod_dt"))
     return changes.groupBy(*flight, "item", "last_year", "this_year").agg(
         F.min("bod_dt").alias("first_bod_dt"), F.max("bod_dt").alias("last_bod_dt"))
+
+
+def prior_day_next_year(yoy: DataFrame) -> DataFrame:
+    """This year's flights as the same-weekday-last-year table of the next annual cycle.
+
+    Dates move 52 weeks ahead, also the one that starts the key; the rest of the
+    key stays, malformed or not.  Rows whose key does not start with a real date,
+    or that hold no value of this year, are left out; repeated rows are kept once.
+    """
+    weeks = 7 * 52
+    date = F.when(F.col("key").rlike(r"\A[0-9]{8}:"), F.try_to_date(F.substring("key", 1, 8), "yyyyMMdd"))
+    special = {
+        "key": F.concat(F.date_format(F.date_add(date, weeks), "yyyyMMdd"), F.expr("substring(key, 9)")),
+        "bod_dt": F.date_add("bod_dt", weeks),
+        "flt_date": F.date_add("flt_date", weeks),
+    }
+    sources = {c: c.removesuffix("_ly_day") for c in PRIOR_DAY_COLUMNS}
+    measures = [F.col(source) for c, source in sources.items() if c != source or c == "num_of_sub_reved"]
+    flown = yoy.where(date.isNotNull() & F.coalesce(*(m.cast("string") for m in measures)).isNotNull())
+    return flown.select(*(special.get(c, F.col(source)).alias(c) for c, source in sources.items())).distinct()

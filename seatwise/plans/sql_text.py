@@ -236,19 +236,19 @@ FROM inventory_prior_day b LEFT JOIN inventory_current a ON {_ON}
 
 # A key is clean when it has five fields, no empty field, no field starting
 # or ending with white space, and no lower-case letter in the compartment.
-_MALFORMED = (r"key IS NOT NULL AND (len(string_split(key, ':')) <> 5"
-              r" OR regexp_matches(key, '(^|:)(:|$)')"
-              r" OR regexp_matches(key, '(^|:)\s|\s(:|$)')"
-              r" OR regexp_matches(split_part(key, ':', 5), '\p{Ll}'))")
+MALFORMED_KEY = (r"key IS NOT NULL AND (len(string_split(key, ':')) <> 5"
+                 r" OR regexp_matches(key, '(^|:)(:|$)')"
+                 r" OR regexp_matches(key, '(^|:)\s|\s(:|$)')"
+                 r" OR regexp_matches(split_part(key, ':', 5), '\p{Ll}'))")
 
 MALFORMED_KEYS_SQL = f"""
 SELECT 'inventory_current' AS table_name, key, bod_dt, bkg_cls_cd, sub_cls_cd,
        CAST(len(string_split(key, ':')) AS INTEGER) AS field_count
-FROM inventory_current WHERE {_MALFORMED}
+FROM inventory_current WHERE {MALFORMED_KEY}
 UNION ALL
 SELECT 'inventory_prior_day', key, bod_dt, bkg_cls_cd, sub_cls_cd,
        CAST(len(string_split(key, ':')) AS INTEGER)
-FROM inventory_prior_day WHERE {_MALFORMED}
+FROM inventory_prior_day WHERE {MALFORMED_KEY}
 """
 
 NULL_MATCH_KEY_ROWS_SQL = """
@@ -413,3 +413,20 @@ WHERE have IS NULL OR NOT (
                                  - TRY_CAST(regexp_extract(have, ',(\\d+)\\)', 1) AS INTEGER) >= 19)))
     OR (need = 'DATE' AND have LIKE 'TIMESTAMP%'))
 """
+
+# The start of the key as a date, NULL unless it is one followed by a colon.
+_KEY_DATE = ("CASE WHEN regexp_matches(key, '^[0-9]{8}:') "
+             "THEN CAST(try_strptime(substr(key, 1, 8), '%Y%m%d') AS DATE) END")
+
+PRIOR_DAY_NEXT_YEAR_SQL = f"""
+SELECT DISTINCT strftime({_KEY_DATE} + 364, '%Y%m%d') || substr(key, 9) AS key, bod_dt + 364 AS bod_dt,
+       bkg_cls_cd, sub_cls_cd, flt_date + 364 AS flt_date, route, act_seat AS act_seat_ly_day,
+       phy_seat AS phy_seat_ly_day, sales_seat AS sales_seat_ly_day, seat_km AS seat_km_ly_day, num_of_sub_reved,
+       std AS std_ly_day, sta AS sta_ly_day, eqp_cd AS eqp_cd_ly_day, max AS max_ly_day, nop AS nop_ly_day,
+       mng_res_cnt AS mng_res_cnt_ly_day
+FROM inventory_yoy
+WHERE {_KEY_DATE} IS NOT NULL
+  AND NOT (act_seat IS NULL AND phy_seat IS NULL AND sales_seat IS NULL AND seat_km IS NULL
+           AND num_of_sub_reved IS NULL AND std IS NULL AND sta IS NULL AND eqp_cd IS NULL
+           AND "max" IS NULL AND nop IS NULL AND mng_res_cnt IS NULL)
+"""

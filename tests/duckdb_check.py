@@ -8,7 +8,7 @@ import decimal
 
 import duckdb
 
-TABLES = ("inventory_current", "inventory_prior_day", "inventory_yoy", "job_config")
+TABLES = ("inventory_current", "inventory_prior_day", "inventory_yoy", "inventory_yoy_recent", "job_config")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -48,6 +48,7 @@ CASES = {
     "yoy_target_duplicate_groups": (fq.yoy_target_duplicate_groups,
                                     S.YOY_TARGET_DUPLICATE_GROUPS_SQL),
     "yoy_target_overlap": (fq.yoy_target_overlap, S.YOY_TARGET_OVERLAP_SQL),
+    "prior_day_next_year": (fq.prior_day_next_year, S.PRIOR_DAY_NEXT_YEAR_SQL),
     "current_latest_snapshot": (fq.current_latest_snapshot, S.CURRENT_LATEST_SNAPSHOT_SQL),
     "config_lookup": (fq.config_lookup, S.CONFIG_LOOKUP_SQL),
     "input_schema_check": (fq.input_schema_check, S.INPUT_SCHEMA_CHECK_SQL),
