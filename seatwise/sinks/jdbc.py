@@ -64,14 +64,16 @@ def transactional_append(df: DataFrame, url: str, table: str,
     helper = staging_table or f"{table}_load_{uuid.uuid4().hex[:12]}"
     obs = Observation("staged")
     conn = _connection(df, url, props)
-    created = False
+    ours = False
     try:
+        if _exists(conn, helper):
+            raise PublishError(f"helper table {helper} exists already; it may belong to another load")
+        ours = True
         # The helper table takes the rows' own column names and types.
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         for k, v in props.items():
             writer = writer.option(k, v)
         writer.jdbc(url, helper)
-        created = True
         written = int(obs.get["rows"])
         if _count(conn, helper) != written:
             raise PublishError(f"helper table {helper} holds a different number of rows "
@@ -91,15 +93,17 @@ def transactional_append(df: DataFrame, url: str, table: str,
     except Exception as exc:
         raise PublishError(f"append to {table} failed before publishing: {exc}") from exc
     finally:
-        if created or _exists(conn, helper):
+        if ours and _exists(conn, helper):
             _execute(conn, f"DROP TABLE {helper}")
         conn.close()
 
 
 def _exists(conn, table: str) -> bool:
+    """Whether the database lists ``table``, which may carry its schema's name.
+
+    Databases store unquoted names in upper or lower case.
+    """
+    *schema, name = table.split(".")
     meta = conn.getMetaData()
-    for candidate in (table, table.upper(), table.lower()):
-        rs = meta.getTables(None, None, candidate, None)
-        if rs.next():
-            return True
-    return False
+    return any(meta.getTables(None, case(schema[-1]) if schema else None, case(name), None).next()
+               for case in (str, str.upper, str.lower))
