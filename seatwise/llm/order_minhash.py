@@ -1,14 +1,16 @@
 """Near-duplicate documents by order MinHash and banded alignment.
 
-A text's k-mers are its runs of ``K`` words, each labelled with how often it
-occurred before in the text.  For each of ``SKETCHES`` hash functions the
+A text's k-mers are its runs of ``K`` words.  To pick some of them, each is
+labelled with how often it occurred before in the text, so that repeated ones
+count as often as they occur.  For each of ``SKETCHES`` hash functions the
 ``PICKED`` k-mers with the smallest hashes are kept in text order; two texts
 whose picks agree for some function become candidates.  Texts that share a
 fraction s of their k-mers in the same order agree for one function with a
 probability near s ** PICKED, so a pair at s = 0.8 is missed by all functions
 about once in 40,000 times.
 
-Candidates are confirmed by aligning their k-mers in order: with m aligned
+Candidates are confirmed by aligning their k-mers in order, without labels, as
+a copy that lacks one occurrence has other labels on all later ones: with m aligned
 k-mers of n1 and n2, the similarity is m / (n1 + n2 - m).  Only a band around
 the diagonal has to be searched, because similar texts differ in few places.
 
@@ -160,7 +162,7 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for row, end, data, offsets in ta.text_chunks(batch.column(1)):
             _, kmers, first = text_kmers(data, offsets)
-            short = (with_occurrence(kmers, first) >> np.uint64(32)).astype(np.uint32)
+            short = (kmers >> np.uint64(32)).astype(np.uint32)
             profiles = [short[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(profiles, pa.binary())], names=["doc_id", "profile"])
 
@@ -178,14 +180,17 @@ def _confirm_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _links_between_classes(group: pa.Table) -> pa.Table:
     """Links that join different classes of one group of candidates.
 
-    Counts the k-mers that a text shares with every other, which bounds what an
-    alignment can reach, and aligns only pairs that can still be similar.
+    Counts the k-mers that a text shares with every other, repeated ones as often
+    as both hold them, which bounds what an alignment can reach, and aligns only
+    pairs that can still be similar.
     """
     ids, classes = group["doc_id"].to_numpy(), group["class_id"].to_pylist()
     left, right = (group[c].to_numpy(zero_copy_only=False) for c in ("left", "right"))
     profiles = [_profile(p) for chunk in group["profile"].chunks for p in chunk]
     sizes = np.array([len(p) for p in profiles])
-    every, owner = np.concatenate(profiles), np.repeat(np.arange(len(ids)), sizes)
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    labelled = with_occurrence(np.concatenate(profiles).astype(np.uint64), first)
+    every, owner = labelled, np.repeat(np.arange(len(ids)), sizes)
     order = np.argsort(every, kind="stable")
     every, owner = every[order], owner[order]
     merged: dict[int, int] = {}
@@ -198,7 +203,8 @@ def _links_between_classes(group: pa.Table) -> pa.Table:
     numbers = np.unique(np.array(classes), return_inverse=True)[1]
     links = []
     for i, profile in enumerate(profiles):
-        start, stop = np.searchsorted(every, profile), np.searchsorted(every, profile, "right")
+        own = labelled[first[i]:first[i + 1]]
+        start, stop = np.searchsorted(every, own), np.searchsorted(every, own, "right")
         count = stop - start
         place = np.arange(int(count.sum())) + np.repeat(start - (np.cumsum(count) - count), count)
         shared = np.bincount(owner[place], minlength=len(ids))

@@ -45,6 +45,9 @@ def test_classes_match_all_pairs(spark):
             copy[(17 * i + 61 * j) % 400] = f"edit{i}x{j}"
         texts.append(" ".join(copy))
     texts.append(" ".join(base))
+    line, rest = invented_text(61, 20), invented_text(62, 800)
+    parts = [line + rest[i:i + 80] for i in range(0, 800, 80)]  # a line that comes back ten times, and a copy without the first
+    texts += [" ".join(sum(parts, [])), " ".join(sum(parts, [])[20:])]
     grams, parent = [kmers(t) for t in texts], list(range(len(texts)))
 
     def root(i):
