@@ -1,26 +1,34 @@
 """A reading order that mixes sources to target weights.
 
 Each source is cut into blocks of equal size.  Block j of a source with weight
-w may be read from slot floor((j - 1) / w) and has to be read before slot
-ceil(j / w).  Reading the released block with the earliest deadline in every
-slot meets all deadlines, so after any number of slots each source is less than
-one block away from its share.
-
-Weights are whole numbers of slots in a frame; the schedule of one frame is
-computed once and holds for every frame.
+w (of a total of 1) may be read from slot floor((j - 1) / w) and has to be read
+before slot ceil(j / w).  Reading the released block with the earliest deadline
+in every slot meets all deadlines, so after any number of slots each source is
+less than one block away from its share.
+
+Release times and deadlines are whole-number arithmetic on the exact weights,
+so no rounding adds up however long the run is.  The schedule handles blocks,
+not documents: one row for every ``BLOCK_CHARS`` characters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import heapq
+from collections.abc import Iterator
+from fractions import Fraction
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.session import materialize
 
-#: Slots of a frame for each source, and characters of a block.
-SLOTS_PER_SOURCE, BLOCK_CHARS = 16, 100_000
+#: Characters of a block.
+BLOCK_CHARS = 100_000
 #: Rows of one source that are numbered in one task.
 RUN_ROWS = 2_000
+#: Slots that are held in memory and written at once.
+BATCH_SLOTS = 1_000_000
 
 
 def tempered_weights(sizes: DataFrame, power: float = 0.5) -> DataFrame:
@@ -28,46 +36,49 @@ def tempered_weights(sizes: DataFrame, power: float = 0.5) -> DataFrame:
     return sizes.select("source", F.pow(F.greatest("size", F.lit(1)), F.lit(power)).alias("weight"))
 
 
-def frame_shares(weights: DataFrame, slots_per_source: int = SLOTS_PER_SOURCE) -> DataFrame:
-    """``source``, its ``share`` of whole slots and the ``frame`` they add up to.
+def block_order(weights: list[float], n_blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """The source (by its place in the lists) and number of the block in each slot.
 
-    Each source gets at least one slot; the slots left over by rounding down go
-    to the largest remainders.
-    """
-    total, n = weights.agg(F.sum("weight"), F.count("*")).first()
-    open_slots = n * (slots_per_source - 1)
-    exact = F.col("weight") * (open_slots / total if total else 0.0)
-    rows = weights.select("source", F.lit(n * slots_per_source).cast("long").alias("frame"), exact.alias("exact"), F.floor(exact).alias("whole"))
-    by_remainder = Window.partitionBy("frame").orderBy(F.desc(F.col("exact") - F.col("whole")), "source")
-    left = open_slots - F.sum("whole").over(Window.partitionBy("frame"))
-    rows = rows.withColumn("rank", F.row_number().over(by_remainder)).withColumn("left", left)
-    # With no weight at all every slot is left over, so they are dealt out in turn.
-    extra = F.floor((F.col("left") + n - F.col("rank")) / n)
-    return rows.select("source", (F.col("whole") + extra + 1).alias("share"), "frame")
-
-
-def frame_schedule(shares: DataFrame) -> DataFrame:
-    """``source``, ``turn`` (0 up to its share) and ``slot`` of each block in one frame.
-
-    Turn k (from 0) is released in slot floor(k * frame / share) and due at
-    ceil((k + 1) * frame / share).  Equal deadlines go to
-    the first source by name.
+    Equal deadlines go to the first source.  Once a source has run out, slots
+    for which no block is released take the one that is released next.
     """
-    one = shares.groupBy("frame").agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("sources"))
-    frame, n = F.col("frame"), F.size("sources")
-
-    def read(state: Column, slot: Column) -> Column:
-        # The deadline of each source's next block, or null while it is not released.
-        due = F.transform("sources", lambda s, i: F.when(F.get(state["done"], i) * frame < (slot + 1) * s["share"],
-                                                         F.struct(F.ceil((F.get(state["done"], i) + 1) * frame / s["share"]).alias("due"), i.alias("i"))))
-        chosen = F.array_min(due)["i"]
-        return F.struct(F.transform(state["done"], lambda k, i: k + F.when(i == chosen, 1).otherwise(0)).alias("done"),
-                        F.concat(state["order"], F.array(chosen)).alias("order"))
-
-    start = F.struct(F.array_repeat(F.lit(0).cast("long"), n).alias("done"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), frame - 1), start, read, lambda state: state["order"])
-    slots = one.select("sources", F.posexplode(order).alias("slot", "i")).select(F.get("sources", F.col("i"))["source"].alias("source"), "slot")
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1)
+    exact = [Fraction(w) for w in weights]
+    scale = max((w.denominator for w in exact), default=1)  # denominators of floats are powers of two
+    parts = [int(w * scale) for w in exact]
+    total = sum(parts)
+    waiting = [(0, i, 0) for i, n in enumerate(n_blocks) if n]
+    ready: list[tuple[int, int, int]] = []
+    for slot in range(sum(n_blocks)):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, i, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // parts[i]), i, block))
+        _, i, block = heapq.heappop(ready)
+        yield i, block
+        if block + 1 < n_blocks[i]:
+            heapq.heappush(waiting, ((block + 1) * total // parts[i], i, block + 1))
+
+
+def slots_on_target(weights: list[float], n_blocks: list[int]) -> int:
+    """The number of slots before the first source lacks a block that its weight asks for."""
+    total = sum(map(Fraction, weights))
+    return min((int(n * total // Fraction(w)) for w, n in zip(weights, n_blocks, strict=True)), default=0)
+
+
+def _schedule(sources: list[Row]) -> Iterator[pa.Table]:
+    """The block in each slot, in parts of bounded size."""
+    sources = sorted(sources, key=lambda row: row["source"])
+    weighted = [row for row in sources if row["weight"] > 0]
+    slot = 0
+    for part in (weighted, [row for row in sources if not row["weight"] > 0]):
+        weights, n_blocks = [row["weight"] if part is weighted else 1.0 for row in part], [row["n_blocks"] for row in part]
+        on_target = slots_on_target(weights, n_blocks) if part is weighted or not weighted else 0
+        order = block_order(weights, n_blocks)
+        while chunk := [x for _, x in zip(range(BATCH_SLOTS), order)]:
+            slots = range(slot, slot + len(chunk))
+            yield pa.Table.from_arrays(
+                [pa.array([part[i]["source"] for i, _ in chunk], pa.string()), pa.array([block for _, block in chunk], pa.int64()),
+                 pa.array(slots, pa.int64()), pa.array([x < on_target for x in slots], pa.bool_())], names=["source", "block", "slot", "on_target"])
+            slot += len(chunk)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -76,11 +87,12 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: DataFrame |
     Reading documents by ``slot``, then ``doc_id``, mixes the sources to
     ``weights`` (``source``, ``weight``; by default the square root of their
     size).  Within a source, documents come in an order given by a hash of their
-    ids.  Slots that a source has no block for stay empty; ``on_target`` is true
-    for slots before the first source runs out, where the weights hold.  A
+    ids.  ``on_target`` is true for slots before the first source runs out,
+    where the weights hold; later slots go to the sources that are left.  A
     document belongs to the block in which it starts.  Null texts count as
     empty and null sources as one source named ``''``; sources without a
-    positive weight get the smallest share.  Repeated rows keep a place each.
+    positive weight are read after all others, or in equal parts if no source
+    has one.  Repeated rows keep a place each.
     """
     source, size = F.coalesce(F.col("source").cast("string"), F.lit("")), F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)).cast("long")
     rows = materialize(documents.select("doc_id", source.alias("source"), size.alias("n_chars")), spark, "mix-rows")
@@ -88,7 +100,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: DataFrame |
     if weights is None:
         weights = tempered_weights(sizes)
     else:
-        given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
+        given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
         weights = sizes.select("source").join(given, "source", "left").select("source", F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
     # Rows are numbered inside runs of a source, then shifted by what earlier runs hold.
@@ -100,13 +112,12 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: DataFrame |
               .withColumn("offset", F.coalesce(F.sum("held").over(Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .select("source", "run", "offset"))
     start = F.col("offset") + F.coalesce(F.sum("n_chars").over(by_run), F.lit(0))
-    blocks = rows.join(before, ["source", "run"]).withColumn("block", F.floor(start / block_chars))
-
-    shares = materialize(frame_shares(weights), spark, "mix-shares")
-    schedule = materialize(frame_schedule(shares), spark, "mix-schedule")
-    slot = F.floor(F.col("block") / F.col("share")) * F.col("frame") + F.col("slot")
-    in_turn = F.col("block") % F.col("share")
-    ends = sizes.join(shares, "source").withColumn("block", F.ceil(F.greatest("size", F.lit(1)) / block_chars)).withColumn("turn", in_turn)
-    first_gap = ends.join(schedule, ["source", "turn"]).agg(F.min(slot)).first()[0]
-    return (blocks.join(shares, "source").withColumn("turn", in_turn).join(schedule, ["source", "turn"])
-            .select("doc_id", "source", "n_chars", "block", slot.alias("slot"), (slot < F.lit(first_gap)).alias("on_target")))
+    # Empty documents at the very end of a source belong to its last block.
+    n_blocks = F.ceil(F.greatest("size", F.lit(1)) / block_chars)
+    blocks = rows.join(before, ["source", "run"]).withColumn("block", F.least(F.floor(start / block_chars), n_blocks - 1))
+
+    sources = sizes.join(weights, "source").select("source", "weight", n_blocks.alias("n_blocks"))
+    schedule = spark.createDataFrame([], "source string, block long, slot long, on_target boolean")
+    for part in _schedule(sources.collect()):
+        schedule = schedule.union(materialize(spark.createDataFrame(part), spark, "mix-schedule"))
+    return blocks.join(schedule, ["source", "block"]).select("doc_id", "source", "n_chars", "block", "slot", "on_target")

@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import Metaspace
 from seatwise.llm import toxicity
 from seatwise.llm.license_scan import SENTENCES, scan_licenses
 from seatwise.llm.page_text import extract_main_text
-from seatwise.llm.source_mix import mix_sources
+from seatwise.llm.source_mix import block_order, mix_sources, slots_on_target
 from seatwise.llm.token_counts import count_tokens, ranked_vocabulary
 from seatwise.llm.url_rules import judge_urls
 from tests.llm.rows import documents, invented_text, sample_texts
@@ -79,16 +79,29 @@ def test_mix_stays_within_one_block_of_the_weights(spark, weights):
     slots = sorted(slot for b in blocks.values() for _, slot in b)
     assert len(slots) == len(set(slots))
     last = max(r["slot"] for r in rows if r["on_target"]) + 1
-    frame = 16 * len(blocks)
-    for own in blocks.values():
+    assert last > 50
+    wanted = dict(weights or [(name, sum(r["n_chars"] for r in rows if r["source"] == name) ** 0.5) for name in blocks])
+    total = sum(wanted[name] for name in blocks)
+    for name, own in blocks.items():
         order = [slot for _, slot in sorted(own)]
         assert order == sorted(order)
-        share = sum(slot < frame for slot in order) / frame if last >= frame else None
-        for t in range(last + 1 if share else 0):
-            assert abs(sum(slot < t for slot in order) - share * t) < 1
+        for t in range(last + 1):
+            assert abs(sum(slot < t for slot in order) - wanted[name] / total * t) < 1
     assert mix_sources(spark, documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("weights", [[0.9, 0.1], [10.0] + [1.0] * 20, [1 / 3, 0.2, 1e-9, 7.7]])
+def test_long_runs_do_not_drift_from_the_weights(weights):
+    n_blocks = [int(20_000 * w / sum(weights)) + 1 for w in weights]
+    done, last = [0] * len(weights), slots_on_target(weights, n_blocks)
+    assert last >= 10_000
+    for t, (i, block) in enumerate(block_order(weights, n_blocks), 1):
+        assert block == done[i]
+        done[i] += 1
+        assert t > last or all(abs(d - w / sum(weights) * t) < 1 for d, w in zip(done, weights, strict=True))
+    assert done == n_blocks
+
+
 def test_page_text_without_the_template(spark):
     def page(i):
         return (f"<html><body class='home'><div id=top><b>Site</b></div><nav><a href=/>Menu {i}</a></nav><div class='ad'>Buy {i}</div><main><h1>T&eacute;st {i}</h1>"
