@@ -92,28 +92,36 @@ def host_verdicts(measured: DataFrame, failed, max_failure_rate: float = 0.8) ->
     """``host``, ``n_documents``, ``n_failed``, ``failure_rate`` (shrunk) and ``host_kept``.
 
     The beta prior has the mean of the pooled failure rate and the strength
-    that the method of moments gives for the spread between hosts, kept
-    between 2 and 1000 documents.  With one host, or none that differ, the
-    prior is at its strongest.  Documents without a host are no host.
+    that the method of moments gives for the spread between hosts of several
+    documents, kept between 2 and 1000 documents.  Hosts count by their
+    documents; a single document says nothing on how hosts differ.  With one
+    such host, or none that differ, the prior is at its strongest.  Documents
+    without a host are no host.
     """
     hosts = (measured.where("host is not null").groupBy("host")
              .agg(F.count("*").alias("n_documents"), F.sum(failed.cast("long")).alias("n_failed")))
-    share = F.col("n_failed") / F.col("n_documents")
-    mean, spread, noise = hosts.agg(F.sum("n_failed") / F.sum("n_documents"), F.var_samp(share), F.avg(1 / F.col("n_documents"))).first()
-    mean, strength = mean or 0.0, _prior_strength(mean or 0.0, spread or 0.0, noise or 0.0)
+    n, bad = F.col("n_documents").cast("double"), F.col("n_failed").cast("double")
+    several = n > 1
+    mean, documents, failures, squares, within = hosts.agg(
+        F.sum(bad) / F.sum(n), F.sum(F.when(several, n)), F.sum(F.when(several, bad)), F.sum(F.when(several, n * n)),
+        F.sum(F.when(several, bad * (n - bad) / (n - 1)))).first()
+    mean, strength = mean or 0.0, _prior_strength(documents or 0.0, failures or 0.0, squares or 0.0, within or 0.0)
     rate = (F.col("n_failed") + mean * strength) / (F.col("n_documents") + strength)
     return hosts.withColumn("failure_rate", rate).withColumn("host_kept", F.col("failure_rate") <= max_failure_rate)
 
 
-def _prior_strength(mean: float, spread: float, noise: float) -> float:
-    """The prior's weight in documents, from the variance of the hosts' failure shares.
+def _prior_strength(documents: float, failures: float, squares: float, within: float) -> float:
+    """The prior's weight in documents, from how documents vary inside hosts and over all.
 
-    A host of n documents adds mean * (1 - mean) / n to that variance by chance
-    alone; what is left is the variance of the beta distribution.
+    ``squares`` sums the hosts' squared sizes, ``within`` their sizes times the
+    unbiased variance inside each.  What the variance over all documents has
+    beyond that inside hosts is the variance of the beta distribution.
     """
-    binomial = mean * (1 - mean)
-    between = spread - binomial * noise
-    return 1000.0 if between <= 0 else min(1000.0, max(2.0, binomial / between - 1))
+    if squares >= documents**2:  # one host or none
+        return 1000.0
+    mean, inside = failures / documents, within / documents
+    between = (mean * (1 - mean) - inside * (1 - 1 / documents)) / (1 - squares / documents**2)
+    return 1000.0 if between <= 0 else min(1000.0, max(2.0, inside / between))
 
 
 def judge_documents(spark: SparkSession, documents: DataFrame, host: str = "source",

@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise.llm.contamination import find_benchmark_passages
-from seatwise.llm.host_quality import judge_documents
+from seatwise.llm.host_quality import host_verdicts, judge_documents
 from seatwise.llm.repeated_passages import remove_repeated_passages
 from tests.llm.rows import documents, invented_text, sample_texts
 
@@ -95,6 +96,13 @@ def test_a_bad_host_loses_its_good_documents(spark):
     assert kept == {i: i % 3 != 0 for i in range(90)}
 
 
+def test_bad_hosts_are_found_among_many_hosts_of_one_document(spark):
+    hosts = [(f"single{i}", 1, int(i % 20 == 0)) for i in range(9900)] + [(f"large{i}", 200, 200 if i < 5 else 4) for i in range(100)]
+    rows = spark.createDataFrame(hosts, "host string, n int, bad int").selectExpr("host", "bad", "explode(sequence(1, n)) AS i")
+    verdicts = host_verdicts(rows, F.col("i") <= F.col("bad")).where("not host_kept").collect()
+    assert {r["host"] for r in verdicts} == {f"large{i}" for i in range(5)}
+
+
 def brute_passages(texts):
     first = {}
     for doc_id, text in enumerate(texts):
