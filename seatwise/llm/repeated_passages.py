@@ -28,6 +28,8 @@ WINDOW = 50
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 #: Bytes of text in a block, and the blocks that even a small corpus is dealt into.
 BLOCK_BYTES, LEAST_BLOCKS = 8 << 20, 64
+#: The place in the order of documents without an id.
+LAST_ID = 2**63 - 1
 
 
 def _hash_column(values: np.ndarray) -> pa.Array:
@@ -125,14 +127,17 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     judged on the given texts, not on what is left of them.  Null texts have
     ``n_words`` 0 and an empty ``kept_text``; a text shorter than ``window``
     keeps all words.  Rows that repeat a ``doc_id`` do not make each other's
-    passages repeated.  Rows without a ``doc_id`` have no place in the order and
-    are left out.  ``window`` must exceed ``PERIOD``.
+    passages repeated.  Rows without a ``doc_id`` are judged as if they came
+    last, none before another.  ``window`` must exceed ``PERIOD``.
     """
-    other = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")), F.lit(None).cast("int").alias("_"))
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"), other.alias("other")).where("doc_id is not null")
+    other = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")), F.col("doc_id").cast("long").alias("_"))
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    rows = documents.select(order.alias("doc_id"), F.col("text").cast("string").alias("text"), other.alias("other"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(LEAST_BLOCKS, -(-size // BLOCK_BYTES))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("long"))
+    # Rows without an id are dealt by their text, or they would all be in one block.
+    place = F.when(F.col("other._").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    rows = rows.withColumn("block", F.pmod(place, F.lit(blocks)).cast("long"))
     by_block = rows.groupBy("block")
 
     # A window over an anchor or passage sees at most one row per block.
@@ -143,6 +148,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
         lambda texts, found: _extended(texts, found, window, PERIOD, COVER), "block long, passage long, owner long")
     earlier = (passages.withColumn("first_owner", F.min("owner").over(Window.partitionBy("passage")))
                .where("first_owner < owner").select("block", "passage", F.col("first_owner").alias("owner")))
-    return by_block.cogroup(earlier.groupBy("block")).applyInArrow(
+    left = by_block.cogroup(earlier.groupBy("block")).applyInArrow(
         lambda texts, found: _without_passages(texts, found, window),
         f"doc_id long, n_words long, n_removed long, kept_text string, other {rows.schema['other'].dataType.simpleString()}")
+    return left.withColumn("doc_id", F.col("other._"))

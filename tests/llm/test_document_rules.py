@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_passages
 from seatwise.llm.contamination import find_benchmark_passages
 from seatwise.llm.host_quality import host_verdicts, judge_documents
 from seatwise.llm.repeated_passages import remove_repeated_passages
@@ -133,6 +134,16 @@ def test_what_is_left_keeps_its_spacing(spark):
     assert got == {0: (passage, None), 1: ("first line\n\nlast  line\n", "s1"), 2: ("  ", "s2"), 3: ("untouched \n text ", "s0")}
 
 
+def test_documents_without_id_come_last(spark):
+    passage, own = " ".join(invented_text(3, 60)), " ".join(invented_text(4, 60))
+    rows = [(7, passage), (None, f"{passage} {own}"), (None, own), (None, None)]
+    frame = spark.createDataFrame([(i, t, None, "s", None) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = sorted((r["doc_id"] or 0, r["n_words"], r["kept_text"]) for r in remove_repeated_passages(frame).collect())
+    assert got == [(0, 0, ""), (0, 60, own), (0, 120, own), (7, 60, passage)]
+    kept = cut_repeated_passages(spark, frame, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, ""), (0, own), (0, own), (7, passage)]
+
+
 @pytest.mark.parametrize("rule", ["contamination", "quality", "passages"])
 def test_empty_table(spark, rule):
     none = documents(spark, [])
