@@ -8,6 +8,8 @@ allowed address outweighs any number of blocked ones.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +40,55 @@ def page_address(url: Column) -> Column:
     return F.when(F.instr(url, "://") > 0, F.concat_ws("?", place, F.nullif(F.ltrim(query, F.lit("&")), F.lit(""))))
 
 
+def decoded_references(text: Column) -> Column:
+    """The text with its character references (``&amp;``, ``&#47;``, ``&#x2F;``) replaced."""
+    named = F.create_map(*(F.lit(x) for name, code in {**name2codepoint, "apos": 39}.items() for x in (name, chr(code))))
+
+    def decoded(part: Column) -> Column:
+        name, rest = F.regexp_extract(part, r"^&(\w+);", 1), F.regexp_replace(part, r"^&#?\w+;", "")
+        decimal, hexadecimal = F.regexp_extract(part, r"^&#(\d{1,7});", 1), F.regexp_extract(part, r"^&#[xX]([0-9a-fA-F]{1,6});", 1)
+        code = F.when(decimal != "", F.conv(decimal, 10, 16)).when(hexadecimal != "", hexadecimal)
+        valid = F.conv(code, 16, 10).cast("long")
+        valid = valid.between(1, 0xD7FF) | valid.between(0xE000, 0x10FFFF)
+        return (F.when(valid, F.concat(F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"), rest))
+                .when(F.map_contains_key(named, name), F.concat(named[name], rest)).otherwise(part))
+
+    return F.when(F.instr(text, "&") > 0, F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")).otherwise(text)
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"),
+                        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                        .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.when(F.instr(path, "/.") > 0, F.array_join(taken, "/")).otherwise(path)
+
+
+def resolved_url(url: Column, target: Column) -> Column:
+    """The address that a link on the page ``url`` leads to; null for links to no page, such as ``mailto:``."""
+    root, path = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), url_path(url)
+    place, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path, r"(?s)^.*/", 0), F.lit("")), F.lit("/"))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (target == ""), None)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
+            .when(F.startswith(target, F.lit("/")), F.concat(root, _without_dots(place), rest))
+            .when(F.startswith(target, F.lit("#")), url)
+            .when(place == "", F.concat(root, path, rest))
+            .otherwise(F.concat(root, _without_dots(F.concat(folder, place)), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``url`` and ``target`` of the canonical links and immediate redirects in the pages' html.
+    """``url`` and ``target`` of every canonical link and redirect in the pages' html.
 
-    Targets without a host belong to the page's own.
+    Relative targets are resolved against the page's url.
     """
-    tag = F.coalesce(F.nullif(F.regexp_extract("html", r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0), F.lit("")),
-                     F.regexp_extract("html", r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0))
+    tags = F.regexp_extract_all("html", F.lit(r"""(?is)<(?:link\b[^>]*\brel\s*=\s*["']?canonical|meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh)\b[^>]*>"""), F.lit(0))
     target = F.regexp_extract("tag", r"""(?is)\b(?:href\s*=|url\s*=)\s*["']?([^"'\s>]+)""", 1)
-    found = pages.where(F.col("html").rlike("(?i)canonical|http-equiv")).select("url", tag.alias("tag")).select("url", target.alias("target"))
-    root = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = (F.when(F.instr("target", "://") > 0, F.col("target"))
-             .when(F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), "target"))
-             .when(F.startswith("target", F.lit("/")), F.concat(root, "target")))
-    return found.select("url", whole.alias("target")).where("target is not null")
+    found = (pages.where(F.col("html").rlike("(?i)canonical|http-equiv") & (F.instr("url", "://") > 0)).select("url", F.explode(tags).alias("tag"))
+             .select("url", decoded_references(target).alias("target")))
+    return found.select("url", resolved_url(F.col("url"), F.col("target")).alias("target")).where("target is not null")
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from seatwise.llm.license_scan import SENTENCES, scan_licenses
 from seatwise.llm.page_text import extract_main_text
 from seatwise.llm.source_mix import block_order, mix_sources, slots_on_target
 from seatwise.llm.token_counts import count_tokens, ranked_vocabulary
-from seatwise.llm.url_rules import judge_urls
+from seatwise.llm.url_rules import judge_urls, page_links
 from tests.llm.rows import documents, invented_text, sample_texts
 
 PAGES = "page_id long, url string, html string, host string, rule string, template string"
@@ -40,6 +40,17 @@ def test_url_rules_and_their_aliases(spark):
     assert judge_urls(spark, pages(spark, []), rules).count() == 0
 
 
+def test_every_link_of_a_page_is_an_alias(spark):
+    both = '<link rel=canonical href="http://a.org/main"><meta http-equiv="refresh" content="0; url=../b/./page2.html?x=1&amp;y=&#50;">'
+    rows = [("http://a.org/dir/one", both), ("http://a.org", '<link rel="canonical" href="page2">'), ("http://a.org/d/e?q", '<link rel="canonical" href="?x=1&#x26;y=http://c.org">'),
+            ("http://a.org/f", '<link rel="canonical" href="mailto:x"><meta http-equiv=refresh content=30>'), ("http://a.org/g/h", '<link rel=canonical href="/../&eacute;&nothing;/..">')]
+    got = sorted((r["url"], r["target"]) for r in page_links(pages(spark, rows)).collect())
+    assert got == [("http://a.org", "http://a.org/page2"), ("http://a.org/d/e?q", "http://a.org/d/e?x=1&y=http://c.org"), ("http://a.org/dir/one", "http://a.org/b/page2.html?x=1&y=2"),
+                   ("http://a.org/dir/one", "http://a.org/main"), ("http://a.org/g/h", "http://a.org/")]
+    rules = spark.createDataFrame([("a.org/b/", "block")], "rule string, action string")
+    assert [r["verdict"] for r in judge_urls(spark, pages(spark, rows), rules).orderBy("page_id").collect()] == ["block", "allow", "allow", "allow", "allow"]
+
+
 def test_licenses_across_line_wraps(spark):
     bsd = [SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
     texts = ["Some words\nreleased under the   MIT license.\nMore. Licensed under CC BY-NC 4.0.", "# " + "\n# ".join(" ".join(f"{x}." for x in bsd).replace(", ", ",\n# ").split("\n")),
