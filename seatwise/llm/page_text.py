@@ -42,7 +42,7 @@ RAW = frozenset("script style title textarea noscript template iframe noembed no
 #: Tags that are closed by the next tag of their kind, and paragraphs by any block.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 #: Containers without content of the article.
-ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu svg canvas object audio video head".split())
+ASIDE_TAGS = frozenset("nav footer aside button select dialog menu svg canvas object audio video head".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
 ASIDE_HINTS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb "
                         "breadcrumbs footer sidebar cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe subscription share "
@@ -50,23 +50,43 @@ ASIDE_HINTS = frozenset("ad ads advert adverts advertisement advertising sponsor
 #: These describe the page outside an article, but the article's own title inside it.
 HEADER_HINTS = frozenset("header masthead topbar".split())
 MAIN_TAGS = frozenset(("article", "main"))
+#: A form around any of these is a frame of the whole page, not a form to fill in.
+PAGE_TAGS = MAIN_TAGS | {"h1", "nav", "header", "footer"}
 
 
-def _is_aside(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
-    if tag in ASIDE_TAGS or attributes.get("role", "").lower() in ASIDE_ROLES:
-        return True
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
-    if tag in ("html", "body", "main"):
+def _is_aside(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether the tag is aside whatever it holds."""
+    return (tag in ASIDE_TAGS or attributes.get("role", "").lower() in ASIDE_ROLES or "hidden" in attributes
+            or attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", ""))
+
+
+def _seems_aside(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
+    """Whether the tag's names suggest that it is aside, which holds only if no article is in it."""
+    if tag in ("html", "body") or tag in MAIN_TAGS:
         return False
     hints = {x.lower() for x in _HINT.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
     return bool(hints & ASIDE_HINTS) or not in_main and (tag == "header" or bool(hints & HEADER_HINTS))
 
 
+class _Container:
+    """An open tag; what it holds is known only when the page has been read."""
+
+    __slots__ = ("tag", "place", "parent", "aside", "seems_aside", "in_main", "holds")
+
+    def __init__(self, tag: str, place: str, parent: _Container | None, aside: bool, seems_aside: bool, in_main: bool) -> None:
+        self.tag, self.place, self.parent, self.aside, self.seems_aside, self.in_main = tag, place, parent, aside, seems_aside, in_main
+        self.holds: set[str] = set()
+
+    def settle(self) -> None:
+        """Decide, after its parent, whether the container is aside."""
+        seems = self.seems_aside and not self.holds & MAIN_TAGS or self.tag == "form" and not self.holds
+        self.aside = self.aside or seems or self.parent is not None and self.parent.aside
+
+
 def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
     """The places of all tags, and each block's place, text, whether it is aside and whether it is in an article."""
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    places, blocks, parts, at, size = [], [], [], 0, len(page)
+    open_tags = [_Container("", "", None, False, False, False)]
+    containers, places, blocks, parts, at, size = [], [], [], [], 0, len(page)
 
     def end_block() -> None:
         if parts:
@@ -74,7 +94,7 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
             text = " ".join((html.unescape(text) if "&" in text else text).split())
             parts.clear()
             if text:
-                blocks.append((open_tags[-1][1], text, *open_tags[-1][2:]))
+                blocks.append((open_tags[-1], text))
 
     while at < size:
         token = _TOKEN.search(page, at)
@@ -91,23 +111,32 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
             continue
         end_block()
         if token[1]:
-            if any(x[0] == tag for x in open_tags):
-                while open_tags.pop()[0] != tag:
+            if any(x.tag == tag for x in open_tags):
+                while open_tags.pop().tag != tag:
                     pass
             continue
-        while open_tags[-1][0] == "p" or open_tags[-1][0] == tag and tag in SELF_ENDING:
+        while open_tags[-1].tag == "p" or open_tags[-1].tag == tag and tag in SELF_ENDING:
             open_tags.pop()
         attributes = {name.lower(): a or b or c or "" for name, a, b, c in _ATTRIBUTE.findall(token[3])} if token[3] else {}
-        _, place, aside, in_main = open_tags[-1]
+        parent = open_tags[-1]
+        place, in_main = parent.place, parent.in_main
         place = f"{place}/{tag}.{attributes.get('class', '')}" if len(open_tags) < 64 else place
         places.append(place)
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
             at = close.start() if close else size
         elif tag not in VOID and not token[3].endswith("/"):
-            open_tags.append((tag, place, aside or _is_aside(tag, attributes, in_main), in_main or tag in MAIN_TAGS))
+            if tag in PAGE_TAGS:
+                for container in reversed(open_tags):
+                    if tag in container.holds:  # then all around it know as well
+                        break
+                    container.holds.add(tag)
+            open_tags.append(_Container(tag, place, parent, _is_aside(tag, attributes), _seems_aside(tag, attributes, in_main), in_main or tag in MAIN_TAGS))
+            containers.append(open_tags[-1])
     end_block()
-    return places, blocks
+    for container in containers:
+        container.settle()
+    return places, [(x.place, text, x.aside, x.in_main) for x, text in blocks]
 
 
 def _hash(value: str) -> int:
@@ -117,11 +146,11 @@ def _hash(value: str) -> int:
 def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found: dict[tuple[str, int], list[int]] = {}
-        for host, url, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             places, blocks = read_page(page)
             tokens = Counter((_hash(place), _hash(place)) for place in places)
             tokens.update((_hash(f"{place}\n{text}"), _hash(place)) for place, text, _, _ in blocks)
-            name = _hash(url)
+            name = _hash(page)
             for (token, place), count in tokens.items():
                 entry = found.setdefault((host, token), [place, 0, 0])
                 entry[1] ^= _hash(f"{name} {count}")
@@ -132,13 +161,28 @@ def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          names=["host", "token", "place", "vector", "pages"])
 
 
+def distinct_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """``host`` and ``html`` of the pages with a host, each content once a host.
+
+    Only contents that a host serves repeatedly are shuffled; the others are
+    told apart by their hashes.
+    """
+    rows = (pages.where("host <> '' and html is not null")
+            .select("host", "html", F.xxhash64("html").alias("digest"), F.xxhash64(F.lit(1), "html").alias("digest2")))
+    key = ["host", "digest", "digest2"]
+    copied = materialize(rows.groupBy(key).count().where("count > 1").select(key), spark, "copied-pages")
+    copies = rows.join(copied, key, "left_semi").select("host", "html").distinct()
+    return rows.join(copied, key, "left_anti").select("host", "html").union(copies)
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``: hashes of the texts that belong to its template.
 
     A token's occurrence vector, its count on every page of the host, is held
-    as one hash that does not depend on the order of pages.
+    as one hash that does not depend on the order of pages.  ``pages`` has to be
+    free of repeated rows, which would cancel each other in it.
     """
-    tokens = (pages.where("host <> '' and html is not null").select("host", "url", "html")
+    tokens = (pages.select("host", "html")
               .mapInArrow(_token_batches, "host string, token long, place long, vector long, pages long")
               .groupBy("host", "token").agg(F.min("place").alias("place"), F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
               .where(F.col("pages") >= CLASS_PAGES))
@@ -177,11 +221,13 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space and blocks are joined by one
     line break.  Null html gives an empty text.  Pages without a url, and hosts
-    with fewer than five pages, have no template; their menus and the like are
-    still left out.  Repeated rows are extracted each.
+    with fewer than five different pages, have no template; their menus and the
+    like are still left out.  Copies of a page count once for the template, but
+    repeated rows are extracted each.  Names such as ``sidebar`` mark a container
+    as no content only if no article is in it.
     """
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), url_host(F.col("url")).alias("host"))
-    templates = materialize(host_templates(rows), spark, "templates")
+    templates = materialize(host_templates(distinct_pages(spark, rows)), spark, "templates")
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
     return (rows.join(templates, "host", "left").select("page_id", "url", "html", "host", "template")
             .mapInArrow(_text_batches, f"page_id {types['page_id']}, url {types['url']}, text string, n_chars long"))

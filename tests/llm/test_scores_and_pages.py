@@ -12,7 +12,7 @@ from tokenizers.pre_tokenizers import Metaspace
 
 from seatwise.llm import toxicity
 from seatwise.llm.license_scan import SENTENCES, scan_licenses
-from seatwise.llm.page_text import extract_main_text
+from seatwise.llm.page_text import extract_main_text, main_text
 from seatwise.llm.source_mix import block_order, mix_sources, slots_on_target
 from seatwise.llm.token_counts import count_tokens, ranked_vocabulary
 from seatwise.llm.url_rules import judge_urls, page_links
@@ -123,3 +123,20 @@ def test_page_text_without_the_template(spark):
     expected = {i: f"Tést {i}\nRead this {i}&\nUnclosed line" for i in range(8)}
     assert got == expected | {8: "", 9: "", 10: "plain <text>", 11: "Tést 9\nRead this 9&\nUnclosed line\nPrinted on every page", 12: got[12]}
     assert extract_main_text(spark, pages(spark, [])).count() == 0
+
+
+def test_copies_of_a_page_count_once_for_the_template(spark):
+    def page(i):
+        return f"<html><body><main><h1>Title {i}</h1><section><p>Article {i}</p></section><div class=note>On every page</div></main></body></html>"
+    copies = [(f"http://copies.org/{i}", page(0)) for i in range(6)]
+    twice = [(f"http://twice.org/{i}", page(i) if i > 2 else page(i).replace("</main>", "<pre>Said thrice</pre></main>")) for i in range(8)] * 2
+    got = [r["text"] for r in extract_main_text(spark, pages(spark, copies + twice)).orderBy("page_id").collect()]
+    assert got == ["Title 0\nArticle 0\nOn every page"] * 6 + [f"Title {i}\nArticle {i}" + "\nSaid thrice" * (i < 3) for i in range(8)] * 2
+
+
+@pytest.mark.parametrize("page", [
+    "<article class='post no-sidebar'><p>Text</p></article>", "<div class='comments-open'><div id=social><article><p>Text</p></article></div><div class=social>Share</div></div>",
+    "<form id=page><nav>Menu</nav><div><p>Text</p></div></form>", "<form><main><p>Text</p><form><p>Your name</p></form></main></form>",
+    "<p>Text</p><form><p>Your name</p></form><div class=sidebar>Aside</div>", "<aside><article>Other</article></aside><p>Text</p>"])
+def test_names_do_not_hide_an_article(page):
+    assert main_text(page) == "Text"
