@@ -62,25 +62,93 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
 ]
 
+#: Names under which notices state a licence ("licensed under ..."), as they read after REWORDINGS.
+NAMES = {
+    "MIT": ["mit", "mit license", "mit license mit", "expat license"],
+    "Apache-2.0": ["apache license 2", "apache 2", "apache 2 license", "apache software license 2"],
+    "MPL-2.0": ["mozilla public license 2", "mpl 2", "mpl 2 license"],
+    "ISC": ["isc license", "isc"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "bsd 3 clause", "new bsd license"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "bsd 2 clause", "simplified bsd license"],
+    "CC0-1.0": ["cc0", "cc0 1", "cc0 1 universal", "cc0 1 license", "creative commons zero 1 universal"],
+}
+for _code, _words in (("BY", "attribution"), ("BY-SA", "attribution sharealike"), ("BY-NC", "attribution noncommercial"), ("BY-ND", "attribution noderivatives"),
+                      ("BY-NC-SA", "attribution noncommercial sharealike"), ("BY-NC-ND", "attribution noncommercial noderivatives")):
+    for _version in "234":
+        _short = f"cc {_code.lower().replace('-', ' ')} {_version}"
+        NAMES[f"CC-{_code}-{_version}.0"] = [_short, f"{_short} license", *(f"creative commons {_words} {_version}{x} license" for x in ("", " international", " unported"))]
+SENTENCES |= {
+    "title-Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "title-MPL-2.0": "Mozilla Public License Version 2.0",
+    "title-CC0-1.0": "CC0 1.0 Universal", "grant-MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "grant-ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+                 "copyright notice and this permission notice appear in all copies",
+}
+for _code, _words, _version, _date in (("GPL", "", "2", "June 1991"), ("GPL", "", "3", "29 June 2007"), ("LGPL", "Lesser ", "2.1", "February 1999"),
+                                       ("LGPL", "Lesser ", "3", "29 June 2007"), ("AGPL", "Affero ", "3", "19 November 2007")):
+    _id, _name = f"{_code}-{_version if '.' in _version else _version + '.0'}", f"GNU {_words}General Public License"
+    SENTENCES[f"title-{_id}"] = f"{_name} Version {_version}, {_date}"
+    _grant = f"{_code.lower()}{_version}-grant"
+    if _code != "GPL":
+        SENTENCES[_grant] = (f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} as published by the "
+                             f"Free Software Foundation, either version {_version} of the License, or (at your option) any later version")
+        RULES.append((f"{_id}-or-later", [_grant]))
+    # The full text ends with the notice as an example.
+    RULES[:0] = [(f"{_id}-only", [f"title-{_id}", _grant, "gpl-hope"])]
+    RULES.append((f"{_id}-only", [f"title-{_id}"]))
+    _number = _version.replace(".", " ")
+    _forms = [f"{n} {_number}{x}" for n in (_name.lower(), f"gnu {_code.lower()}", _code.lower()) for x in ("", " license")]
+    NAMES[f"{_id}-only"], NAMES[f"{_id}-or-later"] = _forms, [f"{x} or later" for x in _forms]
+RULES += [(x, [f"{kind}-{x}"]) for x in ("Apache-2.0", "MPL-2.0", "CC0-1.0", "ISC") for kind in ("title", "grant") if f"{kind}-{x}" in SENTENCES]
+RULES += [(x, [f"named-{x}"]) for x in NAMES]
+
+#: What differs between notices of one licence: names of owners and programs, and ways to say the same.
+REWORDINGS = [
+    ("licenc", "licens"),
+    (r"^(?:neither the names? of .{1,100}? )?nor the names? of .{1,40}?contributors may", "neither the name of the copyright holder nor the names of its contributors may"),
+    (r"^.{1,80}? is (free software you can redistribute it|distributed in the hope that)", "this program is $1"),
+    (r"^(?:.{1,80}? )?(?:is|are) ((?:licensed|released|distributed|available) under) ", "$1 "),
+    (r"^(?:distributed|available) under ", "licensed under "),
+    (r"^((?:licensed|released) under) (?:the terms of )?(?:(?:the|an?) )?", "$1 "),
+    (r"^((?:licensed|released) under .{2,90}?) (?:see|https?) .*$", "$1"),
+    (r"\b([al]?gpl|mpl)v?(\d)", "$1 $2"), (r"\b(?:version |v)(\d)", "$1"), (r"\b(\d) 0\b", "$1"),
+    (r" (?:or at your option any|or any) later(?: version)?$", " or later"),
+]
 
-def _normal(sentence: str) -> str:
+
+def _plain(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def _normal(sentence: str) -> str:
+    sentence = _plain(sentence)
+    for pattern, wording in REWORDINGS:
+        sentence = re.sub(pattern, wording.replace("$", "\\"), sentence)
+    return sentence
+
+
 def _sentence_ends(sentences: dict[str, str]) -> str:
     """A pattern for what separates sentences.
 
     Notices are wrapped at any width, so a line break ends a sentence only
     before an empty line or the first words of a known sentence.
     """
-    openings = sorted({r"[^A-Za-z0-9\n]*".join(_normal(s).split()[:2]) for s in sentences.values()})
-    return rf"[.!?:][ \t\r]*(?:\s|$)|\n(?=[^A-Za-z0-9\n]*(?:\n|(?i:{'|'.join(openings)})))"
+    openings = sorted({r"[^A-Za-z0-9\n]*".join(_plain(s).split()[:2]) for name, s in sentences.items() if not name.startswith("title-")})
+    return rf"(?:[.!?]|(?<!free software):)[ \t\r]*(?:\s|$)|\n(?=[^A-Za-z0-9\n]*(?:\n|(?i:{'|'.join(openings)})))"
 
 
 def known_sentences(text: Column, sentences: dict[str, str]) -> Column:
     """The identifiers of the known sentences in a text, in its order."""
-    table = F.create_map(*(F.lit(x) for name, s in sentences.items() for x in (_normal(s), name)))
+    known = {f"{verb} under {name}": f"named-{x}" for x, names in NAMES.items() for name in names for verb in ("licensed", "released")}
+    known |= {_normal(s): name for name, s in sentences.items()}
+    table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+
+    def reworded(sentence: Column) -> Column:
+        for pattern, wording in REWORDINGS:
+            sentence = F.regexp_replace(sentence, pattern, wording)
+        return sentence
+
     normal = F.transform(F.split(text, _sentence_ends(sentences)), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    normal = F.transform(F.filter(normal, lambda s: s.rlike("licen[cs]| under |software|cc0|in the hope that|redistribution")), reworded)
     return F.transform(F.filter(normal, lambda s: F.map_contains_key(table, s)), lambda s: table[s])
 
 

@@ -59,6 +59,17 @@ def test_licenses_across_line_wraps(spark):
     assert got == {0: ["MIT", "CC-BY-NC-4.0"], 1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: [], 4: [], 5: [], 6: [], 7: ["GPL-3.0-only"]}
 
 
+def test_usual_wordings_of_licenses(spark):
+    """The owners and projects are made up for the test."""
+    bsd = ". ".join(SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")).replace("the copyright holder", "Example Labs Inc.")
+    cases = {"This project is licensed under the MIT License - see the LICENSE.md file for details.": "MIT", "Licensed under CC BY 4.0": "CC-BY-4.0", bsd: "BSD-3-Clause",
+             "   Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/\n\nTERMS": "Apache-2.0", SENTENCES["grant-ISC"] + ".": "ISC",
+             "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\nText": "GPL-3.0-only", "Foo is released under the GNU LGPL v2.1 or later.": "LGPL-2.1-or-later",
+             SENTENCES["agpl3-grant"].replace("This program", "Foo") + ".": "AGPL-3.0-or-later", SENTENCES["grant-MPL-2.0"] + ". 2.0.": "MPL-2.0", "CC0 1.0 Universal": "CC0-1.0"}
+    got = {r["doc_id"]: r["licenses"] for r in scan_licenses(documents(spark, list(cases))).collect()}
+    assert got == {i: [x] for i, x in enumerate(cases.values())}
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark):
     vocabulary = ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     peer = Tokenizer(Unigram(vocabulary, unk_id=0, byte_fallback=True))
