@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import contamination, host_quality, license_scan, order_minhash, page_text, repeated_passages, source_mix, token_counts, toxicity, url_rules
+from seatwise.llm import (
+    contamination, host_quality, license_scan, order_minhash, page_text, periodic_runs, repeated_passages, source_mix, token_counts,
+    token_files, toxicity, url_rules,
+)
+from seatwise.session import scratch_path
 
 #: Hosts (with their subdomains) and path beginnings that crawls skip or take.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -78,3 +82,22 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     left = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D ]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus, how many they are and their checksum, read from the written files."""
+    files = scratch_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), files, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = token_files.read_token_files(spark, files)
+    return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document, its longest run of repeated words and digests of all runs and of the text that collapsing them leaves."""
+    found = periodic_runs.collapse_runs(documents)
+    by_length = F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.withColumn("top", F.array_max(by_length)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.start")).alias("start"), "top.length", (-F.col("top.period")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
