@@ -50,8 +50,8 @@ def frequent_grams(words: DataFrame, longest: int, share: float = FREQUENT_SHARE
     bounded = F.concat(F.lit(" "), "word", F.lit(" "))
     grams = [F.transform(F.sequence(F.lit(1), F.length("word") + 3 - size), lambda at, size=size: F.substring(bounded, at, F.lit(size)))
              for size in range(SHORTEST_GRAM, longest)]
+    total = words.agg(F.sum(sum(F.length("word") + 3 - size for size in range(SHORTEST_GRAM, longest)))).first()[0] or 0
     counts = words.select(F.explode(F.concat(*grams)).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
     return {r["gram"]: r["n"] for r in counts.where(F.col("n") >= F.lit(max(2.0, share * total))).collect()}
 
 
