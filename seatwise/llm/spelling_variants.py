@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -31,8 +31,8 @@ LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: A frequent gram holds at least this share of all grams; there are at most as many as its inverse.
 FREQUENT_SHARE = 1 / 50_000
 SHORTEST_GRAM = 2
-#: Words in an index list that are compared with each other before the list is split.
-LONG_LIST = 200
+#: Words in an index list that are all compared with each other; longer lists are split.
+LONG_LIST = 50
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,9 +47,11 @@ def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_
 
 def frequent_grams(words: DataFrame, longest: int, share: float = FREQUENT_SHARE) -> dict[str, int]:
     """Grams below ``longest`` letters that hold ``share`` of all grams, with their number of words."""
-    bounded = F.concat(F.lit(" "), "word", F.lit(" "))
-    grams = [F.transform(F.sequence(F.lit(1), F.length("word") + 3 - size), lambda at, size=size: F.substring(bounded, at, F.lit(size)))
-             for size in range(SHORTEST_GRAM, longest)]
+    def grams_of(size: int) -> Column:
+        bounded = F.concat(F.lit(" "), "word", F.lit(" "))
+        return F.transform(F.sequence(F.lit(1), F.length("word") + 3 - size), lambda at: F.substring(bounded, at, F.lit(size)))
+
+    grams = [grams_of(size) for size in range(SHORTEST_GRAM, longest)]
     total = words.agg(F.sum(sum(F.length("word") + 3 - size for size in range(SHORTEST_GRAM, longest)))).first()[0] or 0
     counts = words.select(F.explode(F.concat(*grams)).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
     return {r["gram"]: r["n"] for r in counts.where(F.col("n") >= F.lit(max(2.0, share * total))).collect()}
@@ -69,7 +71,14 @@ def index_keys(word: str, frequent: dict[str, int], longest: int) -> set[str]:
             covering[letter] += 1
     grams.sort()
     rarest = grams[min(max(covering), len(grams) - 1)][:2]
-    return {key for *rank, start, end in grams if tuple(rank) <= rarest for key in (text[:end], text[start:])}
+    return {key for *rank, start, end in grams if tuple(rank) <= rarest for key in (text[:end], text[start:])} - {text}
+
+
+def _near_pairs(listed: DataFrame) -> DataFrame:
+    """Pairs of words that share a ``key`` and are one edit apart; ``low`` is the one with the smaller ``word``."""
+    lists = listed.groupBy("key").agg(F.collect_list(F.struct("word", "n")).alias("words")).where(F.size("words") > 1)
+    pairs = lists.select("words", F.explode("words").alias("low")).select("low", F.explode("words").alias("high"))
+    return pairs.where((F.col("low.word") < F.col("high.word")) & (F.levenshtein("low.word", "high.word", 1) == 1))
 
 
 def near_words(spark: SparkSession, words: DataFrame, shortest_word: int = LEAST_LETTERS, long_list: int = LONG_LIST,
@@ -86,15 +95,16 @@ def near_words(spark: SparkSession, words: DataFrame, shortest_word: int = LEAST
             keys = [sorted(index_keys(word, frequent.value, shortest_word)) for word in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.string()))], names=["word", "n", "keys"])
 
-    posted = words.select("word", "n").mapInArrow(post, "word string, n long, keys array<string>")
-    posted = materialize(posted.select("word", "n", F.explode("keys").alias("key")), spark, "gram-index")
-    listed = posted.withColumn("listed", F.count("*").over(Window.partitionBy("key")))
+    posted = words.select("word", "n").mapInArrow(post, "word string, n long, keys array<string>").select("word", "n", F.explode("keys").alias("key"))
+    posted = posted.withColumn("listed", F.count("*").over(Window.partitionBy("key"))).where("listed > 1")
+    posted = materialize(posted, spark, "gram-index")
     one_left_out = F.transform(F.sequence(F.lit(1), F.length("word")), lambda at: F.concat(
         F.substring("word", F.lit(1), at - 1), F.substring("word", at + 1, F.length("word"))))
-    split = F.when(F.col("listed") <= long_list, F.array("key")).otherwise(F.array_append(one_left_out, F.col("word")))
-    lists = materialize(listed.select("word", "n", F.explode(split).alias("key")).distinct(), spark, "gram-lists")
-    pairs = lists.join(lists.select("key", F.col("word").alias("near"), F.col("n").alias("near_n")), "key")
-    return pairs.where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).select("word", "n", "near", "near_n").distinct()
+    in_long_lists = posted.where(F.col("listed") > long_list).select("word", "n").distinct()
+    split = in_long_lists.select("word", "n", F.explode(F.array_distinct(F.array_append(one_left_out, F.col("word")))).alias("key"))
+    pairs = _near_pairs(posted.where(F.col("listed") <= long_list)).union(_near_pairs(split)).distinct()
+    both_ways = pairs.select(F.explode(F.array(F.struct("low", "high"), F.struct(F.col("high").alias("low"), F.col("low").alias("high")))).alias("pair"))
+    return both_ways.select("pair.low.word", "pair.low.n", F.col("pair.high.word").alias("near"), F.col("pair.high.n").alias("near_n"))
 
 
 def spelling_variants(spark: SparkSession, documents: DataFrame, long_list: int = LONG_LIST) -> DataFrame:

@@ -21,6 +21,9 @@ what the lost one left is never read.
 
 from __future__ import annotations
 
+import functools
+import json
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -36,8 +39,9 @@ MAGIC = b"idblock1"
 BLOCK, FITTING = 128, 0.95
 #: Blocks that are packed or unpacked together.
 BLOCKS_AT_ONCE = 2048
-#: Characters of text that are encoded together.
-CHARACTERS_AT_ONCE = 1 << 19
+#: White space and the word after it; and how many of them, up to which length, an encoder remembers.
+PIECE = re.compile(r"\s*\S+|\s+")
+REMEMBERED_PIECES, LONGEST_REMEMBERED = 400_000, 40
 #: How a missing document id is written.
 NO_ID = -(2**63)
 
@@ -172,16 +176,45 @@ class TokenFile:
         return np.concatenate(parts)[first - a * BLOCK:end - a * BLOCK]
 
 
-def _text_groups(texts: list[str | None]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= CHARACTERS_AT_ONCE:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+class TextEncoder(dict):
+    """Encodes texts under a byte-level BPE, remembering the ids of words.
+
+    Such a model splits a text before white space that follows anything else, so
+    the pieces between those places are encoded each for itself.  Where the model
+    is of another kind, or a text has control characters that only some count as
+    white space, the text is encoded whole.
+    """
+
+    def __init__(self, model: str):
+        self._tokenizer = Tokenizer.from_str(model)
+        spec = json.loads(model)
+        splitter = spec["pre_tokenizer"] or {}
+        self._by_piece = not spec["normalizer"] and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) \
+            and not splitter["add_prefix_space"] and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
+                                                             for t in spec["added_tokens"])
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._encode(piece)
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids as unsigned 32-bit little-endian integers."""
+        if not self._by_piece or any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return self._encode(text)
+        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(model: str) -> TextEncoder:
+    """The encoder of a Python worker, which goes on from task to task."""
+    return TextEncoder(model)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> None:
@@ -198,14 +231,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         model = spark.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, writer, n_documents = Tokenizer.from_str(model.value), None, 0
+        encoder, writer, n_documents = _encoder(model.value), None, 0
+        end = np.array([end_id], "<u4").tobytes()
         name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.ids"
         for batch in batches:
             writer = writer or TokenFileWriter(f"{folder}/ids/{name}")
-            doc_ids = iter(batch.column(0).to_pylist())
-            for texts in _text_groups(batch.column(1).to_pylist()):
-                for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                    writer.add(next(doc_ids), np.array([*encoded.ids, end_id], np.uint32))
+            for doc_id, text in zip(*batch.columns, strict=True):
+                writer.add(doc_id.as_py(), np.frombuffer(encoder.encode(text.as_py() or "") + end, "<u4"))
             n_documents += len(batch)
         if writer:
             writer.close()
