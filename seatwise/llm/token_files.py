@@ -39,8 +39,8 @@ MAGIC = b"idblock1"
 BLOCK, FITTING = 128, 0.95
 #: Blocks that are packed or unpacked together.
 BLOCKS_AT_ONCE = 2048
-#: White space and the word after it; and how many of them, up to which length, an encoder remembers.
-PIECE = re.compile(r"\s*\S+|\s+")
+#: White space and the letters, or else all other characters, after it; and how many of these pieces, up to which length, an encoder remembers.
+PIECE = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\s!-/:-@\[-`{-~])|\s*\S+|\s+")
 REMEMBERED_PIECES, LONGEST_REMEMBERED = 400_000, 40
 #: How a missing document id is written.
 NO_ID = -(2**63)
@@ -58,7 +58,7 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     padded[:len(ids)] = ids
     rows = padded.reshape(count, BLOCK)
     least = rows.min(axis=1)
-    above = rows - least[:, None]
+    above = (rows - least[:, None]).astype("<u4")
     fitting = np.partition(above, int(FITTING * BLOCK) - 1, axis=1)[:, int(FITTING * BLOCK) - 1]
     width = np.ceil(np.log2(fitting.astype(np.float64) + 1)).astype(np.int64)
     length = np.full(count, BLOCK)
@@ -74,7 +74,7 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     above[outlier] = 0
     for bits in np.unique(width[width > 0]).tolist():
         chosen = np.flatnonzero(width == bits)
-        digits = (above[chosen][:, :, None] >> np.arange(bits, dtype=np.uint32) & 1).astype(np.uint8)
+        digits = np.unpackbits(above[chosen].view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
         packed = np.packbits(digits.reshape(len(chosen), -1), axis=1, bitorder="little")
         at = start[chosen][:, None] + _HEAD + np.arange(packed.shape[1])
         inside = np.arange(packed.shape[1]) < packed_size[chosen][:, None]
@@ -99,8 +99,9 @@ def unpack_blocks(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np
         inside = np.arange(bits * BLOCK // 8) < packed_size[chosen][:, None]
         at = start[chosen][:, None] + _HEAD + np.arange(bits * BLOCK // 8)
         packed = np.where(inside, data[np.where(inside, at, 0)], 0).astype(np.uint8)
-        digits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(chosen), BLOCK, bits)
-        above[chosen] = digits @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
+        digits = np.zeros((len(chosen) * BLOCK, 32), np.uint8)
+        digits[:, :bits] = np.unpackbits(packed, axis=1, bitorder="little").reshape(-1, bits)
+        above[chosen] = np.packbits(digits, axis=1, bitorder="little").view("<u4").reshape(-1, BLOCK)
     block = np.repeat(np.arange(len(start)), exceptions)
     nth = np.arange(len(block)) - (np.cumsum(exceptions) - exceptions)[block]
     places_at = (start + _HEAD + packed_size)[block]
@@ -179,25 +180,33 @@ class TokenFile:
 class TextEncoder(dict):
     """Encodes texts under a byte-level BPE, remembering the ids of words.
 
-    Such a model splits a text before white space that follows anything else, so
-    the pieces between those places are encoded each for itself.  Where the model
-    is of another kind, or a text has control characters that only some count as
-    white space, the text is encoded whole.
+    Such a model splits a text before white space that follows anything else and
+    before punctuation that follows a letter, so the pieces between those places
+    are encoded each for itself.  Where the model is of another kind, or a text
+    has special tokens or control characters that only some count as white space,
+    the text is encoded whole.
     """
 
     def __init__(self, model: str):
         self._tokenizer = Tokenizer.from_str(model)
+        self._words = self._tokenizer.model
         spec = json.loads(model)
         splitter = spec["pre_tokenizer"] or {}
         self._by_piece = not spec["normalizer"] and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) \
-            and not splitter["add_prefix_space"] and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
-                                                             for t in spec["added_tokens"])
+            and not splitter["add_prefix_space"]
+        self._unsplit = ["\x1c", "\x1d", "\x1e", "\x1f", *(token["content"] for token in spec["added_tokens"])]
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece)
+        word = piece.removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            # A single word for the model, which writes a space as this letter.
+            tokens = self._words.tokenize(word if word == piece else f"Ġ{word}")
+            ids = np.array([token.id for token in tokens], "<u4").tobytes()
+        else:
+            ids = self._encode(piece)
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
@@ -206,7 +215,7 @@ class TextEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned 32-bit little-endian integers."""
-        if not self._by_piece or any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        if not self._by_piece or any(part in text for part in self._unsplit):
             return self._encode(text)
         return b"".join(map(self.__getitem__, PIECE.findall(text)))
 
