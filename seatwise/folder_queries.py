@@ -19,7 +19,7 @@ from seatwise.functions.keys import decode_key
 from seatwise.jobs import config as job_config
 from seatwise.jobs import schema_check
 from seatwise.operators.relational import null_filter
-from seatwise.plans import combine, quality, reports
+from seatwise.plans import combine, demand, partners, quality, reports, restatement
 from seatwise.schema import PRIOR_DAY_COLUMNS, YOY_SCHEMA
 from seatwise.session import scratch_path
 from seatwise.sinks.catalog import read_partitioned, write_partitioned_by_date
@@ -265,6 +265,27 @@ def prior_day_next_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.prior_day_next_year(_target(spark, folder))
 
 
+def current_with_nearest_prior_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current row with last year's measures from the nearest snapshot up to its own date."""
+    return partners.current_with_nearest_prior_day(*inventory_tables(spark, folder))
+
+
+def yoy_renumbered_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights gone since last year paired with new ones of the same route and date."""
+    return partners.renumbered_flights(*inventory_tables(spark, folder))
+
+
+def current_hidden_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean reservations and the demand behind them, booking limits considered, per airport pair and class."""
+    return demand.hidden_demand(parquet_table(spark, folder, "inventory_current"))
+
+
+def yoy_load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a load would change on the snapshot dates that the target and a recent load already hold."""
+    held = _target(spark, folder).unionByName(parquet_table(spark, folder, "inventory_yoy_recent"))
+    return restatement.load_changes(held, yoy_combine(spark, folder))
+
+
 def current_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The latest snapshot of each booking sub-class of each flight compartment."""
     return reports.latest_snapshot(parquet_table(spark, folder, "inventory_current"))

@@ -430,3 +430,14 @@ WHERE {_KEY_DATE} IS NOT NULL
            AND num_of_sub_reved IS NULL AND std IS NULL AND sta IS NULL AND eqp_cd IS NULL
            AND "max" IS NULL AND nop IS NULL AND mng_res_cnt IS NULL)
 """
+
+CURRENT_WITH_NEAREST_PRIOR_DAY_SQL = """
+WITH dates AS (SELECT DISTINCT key, bkg_cls_cd, sub_cls_cd, bod_dt FROM inventory_prior_day WHERE bod_dt IS NOT NULL),
+dated AS (SELECT a.*, d.bod_dt AS nearest FROM inventory_current a ASOF LEFT JOIN dates d
+          ON a.key = d.key AND a.bkg_cls_cd = d.bkg_cls_cd AND a.sub_cls_cd = d.sub_cls_cd AND a.bod_dt >= d.bod_dt)
+SELECT a.* EXCLUDE (nearest), b.act_seat_ly_day, b.phy_seat_ly_day, b.sales_seat_ly_day, b.seat_km_ly_day,
+       b.num_of_sub_reved AS num_of_sub_reved_ly_day, b.std_ly_day, b.sta_ly_day, b.eqp_cd_ly_day,
+       b.max_ly_day, b.nop_ly_day, b.mng_res_cnt_ly_day, b.bod_dt AS bod_dt_ly_day
+FROM dated a LEFT JOIN inventory_prior_day b
+ON a.key = b.key AND a.bkg_cls_cd = b.bkg_cls_cd AND a.sub_cls_cd = b.sub_cls_cd AND a.nearest = b.bod_dt
+"""
