@@ -19,7 +19,7 @@ from seatwise.functions.keys import decode_key
 from seatwise.jobs import config as job_config
 from seatwise.jobs import schema_check
 from seatwise.operators.relational import null_filter
-from seatwise.plans import combine, demand, partners, quality, reports, restatement
+from seatwise.plans import combine, demand, pace, partners, quality, reports, restatement
 from seatwise.schema import PRIOR_DAY_COLUMNS, YOY_SCHEMA
 from seatwise.session import scratch_path
 from seatwise.sinks.catalog import read_partitioned, write_partitioned_by_date
@@ -280,6 +280,11 @@ def current_hidden_demand(spark: SparkSession, folder: str) -> DataFrame:
     return demand.hidden_demand(parquet_table(spark, folder, "inventory_current"))
 
 
+def yoy_pace_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which an airport pair's reservations ran about equally far ahead of last year."""
+    return pace.pace_breaks(yoy_combine(spark, folder))
+
+
 def yoy_load_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What a load would change on the snapshot dates that the target and a recent load already hold."""
     held = _target(spark, folder).unionByName(parquet_table(spark, folder, "inventory_yoy_recent"))

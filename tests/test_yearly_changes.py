@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from seatwise import folder_queries as fq
 from seatwise.plans.demand import hidden_demand, poisson_mean
+from seatwise.plans.pace import pace_breaks, periods
 from seatwise.plans.partners import renumbered_flights
 from seatwise.sources.tables import inventory_tables, parquet_table
 from tests.rows import ROW_A, ROW_B, current_df, prior_df, with_
@@ -102,3 +106,50 @@ def test_load_changes_match_plain_sets(spark, request, sample):
         expected[k] = ("added" if not a else "removed" if not b else "changed", len(a), len(b), names)
     found = fq.yoy_load_changes(spark, folder).collect()
     assert len(found) == len(expected) and {tuple(r)[:4]: tuple(r)[4:] for r in found} == expected
+
+
+def cuts(n, least):
+    """All ways to cut n values into periods of at least ``least``, by their starts."""
+    yield [0]
+    for first in range(least, n - least + 1):
+        yield from ([0, *(first + x for x in rest)] for rest in cuts(n - first, least))
+
+
+def test_periods_are_the_cheapest_cut():
+    draw = random.Random(4)
+    for _ in range(150):
+        n, least = draw.randrange(1, 13), 3
+        values = [draw.randrange(3) + 4 * (i > n // 2) * draw.randrange(2) for i in range(n)]
+        v = Fraction(sum((a - b)**2 for a, b in zip(values, values[1:])), 2 * max(1, n - 1))
+
+        def cost(starts):
+            spread = Fraction(0)
+            for a, b in zip(starts, [*starts[1:], n]):
+                part = values[a:b]
+                spread += sum(x * x for x in part) - Fraction(sum(part)**2, len(part))
+            return round(float(spread) + len(starts) * 2 * float(v) * math.log(n), 9), len(starts), starts
+
+        expected = min(cuts(n, least), key=cost) if n >= 2 * least else [0]
+        assert periods(np.array(values, float), least) == expected == periods(np.array(values, float) + 1000, least)
+
+
+def test_a_planted_break_is_found_and_a_steady_route_has_none(spark):
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    # Made-up series: one route gains 50 reservations from the 26th date on.
+    rows = [(route, "B", day, 10 + i % 3 + 50 * (route == "A" and i >= 25), 10) for route in ("A", None) for i, day in enumerate(days)]
+    table = spark.createDataFrame([*rows, ("A", "B", None, 1, 1), ("A", "B", days[0], None, 1)],
+                                  "dep_ap string, arr_ap string, bod_dt date, num_of_sub_reved int, num_of_sub_reved_ly_day int")
+    found = {(r["dep_ap"], r["first_bod_dt"], r["last_bod_dt"], r["snapshots"]) for r in pace_breaks(table).collect()}
+    assert found == {("A", days[0], days[24], 25), ("A", days[25], days[39], 15), (None, days[0], days[39], 40)}
+
+
+def test_many_flights_of_a_route_are_paired_like_a_search_over_all_pairs(spark):
+    draw = random.Random(6)
+
+    def flights(row, numbers, time):
+        return [with_(row, key=f"202403{draw.choice([10, 11])}:{n:04}:AAA:{draw.choice(['BBB', 'CCC'])}:Y", **{time: f"{draw.randrange(24):02}{draw.choice([0, 30]):02}"})
+                for n in numbers]
+
+    new, gone = flights(ROW_A, range(60), "std"), flights(ROW_B, range(50, 110), "std_ly_day")
+    found = [tuple(r) for r in renumbered_flights(current_df(spark, new), prior_df(spark, gone)).collect()]
+    assert len(found) > 20 and len(found) == len(set(found)) and set(found) == brute_renumbered(new, gone)
