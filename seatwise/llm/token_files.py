@@ -42,6 +42,10 @@ BLOCKS_AT_ONCE = 2048
 #: White space and the letters, or else all other characters, after it; and how many of these pieces, up to which length, an encoder remembers.
 PIECE = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\s!-/:-@\[-`{-~])|\s*\S+|\s+")
 REMEMBERED_PIECES, LONGEST_REMEMBERED = 400_000, 40
+#: Letters up to here, the end of the Latin ones, are letters to every model.
+LAST_PLAIN_LETTER = "\u024f"
+#: Byte-level models write bytes without a visible character of their own as letters from number 256 on.
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 #: How a missing document id is written.
 NO_ID = -(2**63)
 
@@ -201,9 +205,10 @@ class TextEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.removeprefix(" ")
-        if word.isascii() and word.isalpha():
-            # A single word for the model, which writes a space as this letter.
-            tokens = self._words.tokenize(word if word == piece else f"Ġ{word}")
+        if word.isalpha() and max(word) <= LAST_PLAIN_LETTER:
+            # A single word for the model, which takes its bytes as letters.
+            written = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+            tokens = self._words.tokenize(written)
             ids = np.array([token.id for token in tokens], "<u4").tobytes()
         else:
             ids = self._encode(piece)
