@@ -291,6 +291,19 @@ def yoy_load_changes(spark: SparkSession, folder: str) -> DataFrame:
     return restatement.load_changes(held, yoy_combine(spark, folder))
 
 
+def yoy_annual_cycle(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """A new year's table from this year's snapshots and last year's target rows.
+
+    Both inputs of the merge are built and stored below ``output`` (by default a new
+    folder under the shared checkpoint folder), as tables that any load can read.
+    """
+    out = output or scratch_path(spark, "annual-cycle")
+    current, target = parquet_table(spark, folder, "inventory_current"), _target(spark, folder)
+    reports.current_next_year(current, target).write.parquet(f"{out}/inventory_current.parquet")
+    reports.prior_day_next_year(target).write.parquet(f"{out}/inventory_prior_day.parquet")
+    return yoy_combine(spark, out)
+
+
 def current_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The latest snapshot of each booking sub-class of each flight compartment."""
     return reports.latest_snapshot(parquet_table(spark, folder, "inventory_current"))

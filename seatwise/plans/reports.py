@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.keys import split_part
+from seatwise.operators.relational import full_outer_merge
 from seatwise.plans.combine import yoy_combine
-from seatwise.schema import KEY_DELIMITER, PRIOR_DAY_COLUMNS
+from seatwise.schema import CURRENT_COLUMNS, KEY_DELIMITER, MATCH_KEY, PRIOR_DAY_COLUMNS
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps every
 # reported count well inside 5% of the exact value.
@@ -186,6 +187,33 @@ def schedule_changes(yoy: DataFrame) -> DataFrame:
         F.min("bod_dt").alias("first_bod_dt"), F.max("bod_dt").alias("last_bod_dt"))
 
 
+def _key_date() -> Column:
+    """The real date that starts the key, else NULL."""
+    return F.when(F.col("key").rlike(r"\A[0-9]{8}:"), F.try_to_date(F.substring("key", 1, 8), "yyyyMMdd"))
+
+
+def _flown(yoy: DataFrame) -> DataFrame:
+    """Rows of flights with a date that hold a value of this year."""
+    measures = [c.removesuffix("_ly_day") for c in PRIOR_DAY_COLUMNS if c.endswith("_ly_day") or c == "num_of_sub_reved"]
+    return yoy.where(_key_date().isNotNull() & F.coalesce(*(F.col(m).cast("string") for m in measures)).isNotNull())
+
+
+def current_next_year(current: DataFrame, yoy: DataFrame) -> DataFrame:
+    """The current table with its same-date-last-year columns taken from the target's flights of a year before.
+
+    A flight's key and snapshot dates move to the same calendar date a year later;
+    flights of 29 February have none.  Rows match as in the merge; several earlier
+    rows of a match key give a row each, none leaves the columns NULL.
+    """
+    before, after = _key_date(), F.add_months(_key_date(), 12)
+    moved = _flown(yoy).where(~F.date_format(before, "MMdd").eqNullSafe("0229")).select(
+        F.concat(F.date_format(after, "yyyyMMdd"), F.expr("substring(key, 9)")).alias("key"),
+        F.date_add("bod_dt", F.date_diff(after, before)).alias("bod_dt"), "bkg_cls_cd", "sub_cls_cd",
+        *(F.col(c.removesuffix("_ly_dt")).alias(c) for c in CURRENT_COLUMNS if c.endswith("_ly_dt"))).distinct()
+    bare = current.select(*(c for c in CURRENT_COLUMNS if not c.endswith("_ly_dt")))
+    return full_outer_merge(bare, moved, MATCH_KEY, how="left").select(*CURRENT_COLUMNS)
+
+
 def prior_day_next_year(yoy: DataFrame) -> DataFrame:
     """This year's flights as the same-weekday-last-year table of the next annual cycle.
 
@@ -194,13 +222,10 @@ def prior_day_next_year(yoy: DataFrame) -> DataFrame:
     or that hold no value of this year, are left out; repeated rows are kept once.
     """
     weeks = 7 * 52
-    date = F.when(F.col("key").rlike(r"\A[0-9]{8}:"), F.try_to_date(F.substring("key", 1, 8), "yyyyMMdd"))
     special = {
-        "key": F.concat(F.date_format(F.date_add(date, weeks), "yyyyMMdd"), F.expr("substring(key, 9)")),
+        "key": F.concat(F.date_format(F.date_add(_key_date(), weeks), "yyyyMMdd"), F.expr("substring(key, 9)")),
         "bod_dt": F.date_add("bod_dt", weeks),
         "flt_date": F.date_add("flt_date", weeks),
     }
     sources = {c: c.removesuffix("_ly_day") for c in PRIOR_DAY_COLUMNS}
-    measures = [F.col(source) for c, source in sources.items() if c != source or c == "num_of_sub_reved"]
-    flown = yoy.where(date.isNotNull() & F.coalesce(*(m.cast("string") for m in measures)).isNotNull())
-    return flown.select(*(special.get(c, F.col(source)).alias(c) for c, source in sources.items())).distinct()
+    return _flown(yoy).select(*(special.get(c, F.col(source)).alias(c) for c, source in sources.items())).distinct()

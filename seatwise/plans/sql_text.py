@@ -441,3 +441,22 @@ SELECT a.* EXCLUDE (nearest), b.act_seat_ly_day, b.phy_seat_ly_day, b.sales_seat
 FROM dated a LEFT JOIN inventory_prior_day b
 ON a.key = b.key AND a.bkg_cls_cd = b.bkg_cls_cd AND a.sub_cls_cd = b.sub_cls_cd AND a.nearest = b.bod_dt
 """
+
+_NEXT_YEAR = f"CAST({_KEY_DATE} + INTERVAL 1 YEAR AS DATE)"
+_THIS_YEAR = ("act_seat", "phy_seat", "sales_seat", "seat_km", "num_of_sub_reved", "std", "sta", "eqp_cd", "max", "nop", "mng_res_cnt")
+
+YOY_ANNUAL_CYCLE_SQL = f"""
+WITH next_prior_day AS ({PRIOR_DAY_NEXT_YEAR_SQL}),
+moved AS (
+    SELECT DISTINCT strftime({_NEXT_YEAR}, '%Y%m%d') || substr(key, 9) AS key, bod_dt + CAST({_NEXT_YEAR} - {_KEY_DATE} AS INTEGER) AS bod_dt,
+           bkg_cls_cd, sub_cls_cd, {", ".join(f'"{c}" AS {c}_ly_dt' for c in _THIS_YEAR)}
+    FROM inventory_yoy
+    WHERE {_KEY_DATE} IS NOT NULL AND substr(key, 5, 4) <> '0229' AND NOT ({" AND ".join(f'"{c}" IS NULL' for c in _THIS_YEAR)})
+),
+next_current AS (
+    SELECT a.* EXCLUDE ({", ".join(f"{c}_ly_dt" for c in _THIS_YEAR)}), {", ".join(f"b.{c}_ly_dt" for c in _THIS_YEAR)}
+    FROM inventory_current a LEFT JOIN moved b ON {_ON}
+),
+{MERGE_BRANCHES.replace("inventory_current", "next_current").replace("inventory_prior_day", "next_prior_day")}
+SELECT DISTINCT {YOY_SELECT_LIST} FROM merged
+"""

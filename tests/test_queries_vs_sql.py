@@ -34,6 +34,7 @@ CASES = {
     "current_null_route": (fq.current_null_route, S.CURRENT_NULL_ROUTE_SQL),
     "prior_day_renamed": (fq.prior_day_renamed, S.PRIOR_DAY_RENAMED_SQL),
     "current_with_prior_day": (fq.current_with_prior_day, S.CURRENT_WITH_PRIOR_DAY_SQL),
+    "yoy_annual_cycle": (fq.yoy_annual_cycle, S.YOY_ANNUAL_CYCLE_SQL),
     "current_with_nearest_prior_day": (fq.current_with_nearest_prior_day, S.CURRENT_WITH_NEAREST_PRIOR_DAY_SQL),
     "prior_day_with_current": (fq.prior_day_with_current, S.PRIOR_DAY_WITH_CURRENT_SQL),
     "malformed_keys": (fq.malformed_keys, S.MALFORMED_KEYS_SQL),
