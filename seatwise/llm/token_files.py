@@ -24,6 +24,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 
@@ -209,7 +210,7 @@ class TextEncoder(dict):
             # A single word for the model, which takes its bytes as letters.
             written = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
             tokens = self._words.tokenize(written)
-            ids = np.array([token.id for token in tokens], "<u4").tobytes()
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         else:
             ids = self._encode(piece)
         if len(piece) <= LONGEST_REMEMBERED:
