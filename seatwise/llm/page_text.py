@@ -1,13 +1,14 @@
 """The main text of web pages, by the template their host fills in.
 
-Every tag (with its place in the page) and every block of text is a token.  The
-tokens of a host that occur equally often on each of its pages form an
-equivalence class; a class that holds enough tags and spans enough pages is a
-part of the host's template, and classes nest as their tags do.  Text that
-shares its class with the tag around it is all that this tag ever holds; it is
-part of the template and no content.  What pages put between
-template tokens are slots; those outside menus, headers, adverts and the like
-are the main text.
+Every tag and every block of text is a token, told apart by its path of tags.
+The tokens of a host that occur equally often on each of its pages form an
+equivalence class.  A class that holds enough tags and spans enough pages is a
+part of the host's template if it always begins at the same place of the class
+around it; its texts, such as menus and imprints, are fixed if they always
+follow the same tag of their class.  A container with nothing but fixed texts
+is no content.  The others are the slots that pages fill in; all their text is
+main text but for what tags and names mark as menus, adverts, forms and the
+like.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style title textarea noscript template iframe noembed noframes xmp".split())
 #: Tags that are closed by the next tag of their kind, and paragraphs by any block.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
+#: Tags that hold a line or paragraph of the container around them.
+LINES = SELF_ENDING | frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Containers without content of the article.
 ASIDE_TAGS = frozenset("nav footer aside button select dialog menu svg canvas object audio video head".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
@@ -68,14 +71,20 @@ def _seems_aside(tag: str, attributes: dict[str, str], in_main: bool) -> bool:
     return bool(hints & ASIDE_HINTS) or not in_main and (tag == "header" or bool(hints & HEADER_HINTS))
 
 
+def _hash(value: str) -> int:
+    return xxhash.xxh3_64_intdigest(value) - 2**63
+
+
 class _Container:
     """An open tag; what it holds is known only when the page has been read."""
 
-    __slots__ = ("tag", "place", "parent", "aside", "seems_aside", "in_main", "holds")
+    __slots__ = ("tag", "place", "parent", "aside", "seems_aside", "in_main", "in_main_tag", "holds", "slot")
 
-    def __init__(self, tag: str, place: str, parent: _Container | None, aside: bool, seems_aside: bool, in_main: bool) -> None:
+    def __init__(self, tag: str, place: int, parent: _Container | None, aside: bool, seems_aside: bool, in_main: bool) -> None:
         self.tag, self.place, self.parent, self.aside, self.seems_aside, self.in_main = tag, place, parent, aside, seems_aside, in_main
+        self.in_main_tag = tag == "main" or parent is not None and parent.in_main_tag
         self.holds: set[str] = set()
+        self.slot: _Container = parent.slot if parent is not None and tag in LINES else self
 
     def settle(self) -> None:
         """Decide, after its parent, whether the container is aside."""
@@ -83,10 +92,23 @@ class _Container:
         self.aside = self.aside or seems or self.parent is not None and self.parent.aside
 
 
-def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
-    """The places of all tags, and each block's place, text, whether it is aside and whether it is in an article."""
-    open_tags = [_Container("", "", None, False, False, False)]
-    containers, places, blocks, parts, at, size = [], [], [], [], 0, len(page)
+def _token(place: int, content: str, is_tag: bool) -> int:
+    """A number for a tag or text at a path of tags; those of tags are odd."""
+    return _hash(f"{place} {content}") & -2 | is_tag
+
+
+class Block(NamedTuple):
+    """A text with the container that it stands in."""
+
+    token: int
+    text: str
+    container: _Container
+
+
+def read_page(page: str) -> tuple[list[int], list[Block]]:
+    """All tokens and the blocks of text of a page, in its order."""
+    open_tags = [_Container("", 0, None, False, False, False)]
+    containers, tokens, blocks, parts, at, size = [], [], [], [], 0, len(page)
 
     def end_block() -> None:
         if parts:
@@ -94,7 +116,8 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
             text = " ".join((html.unescape(text) if "&" in text else text).split())
             parts.clear()
             if text:
-                blocks.append((open_tags[-1], text))
+                tokens.append(_token(open_tags[-1].place, text, False))
+                blocks.append(Block(tokens[-1], text, open_tags[-1]))
 
     while at < size:
         token = _TOKEN.search(page, at)
@@ -119,9 +142,8 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
             open_tags.pop()
         attributes = {name.lower(): a or b or c or "" for name, a, b, c in _ATTRIBUTE.findall(token[3])} if token[3] else {}
         parent = open_tags[-1]
-        place, in_main = parent.place, parent.in_main
-        place = f"{place}/{tag}.{attributes.get('class', '')}" if len(open_tags) < 64 else place
-        places.append(place)
+        place = _hash(f"{parent.place}/{tag}")
+        tokens.append(_token(place, attributes.get("class", ""), True))
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
             at = close.start() if close else size
@@ -131,77 +153,134 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool, bool]]]:
                     if tag in container.holds:  # then all around it know as well
                         break
                     container.holds.add(tag)
-            open_tags.append(_Container(tag, place, parent, _is_aside(tag, attributes), _seems_aside(tag, attributes, in_main), in_main or tag in MAIN_TAGS))
+            open_tags.append(_Container(tag, place, parent, _is_aside(tag, attributes), _seems_aside(tag, attributes, parent.in_main), parent.in_main or tag in MAIN_TAGS))
             containers.append(open_tags[-1])
     end_block()
     for container in containers:
         container.settle()
-    return places, [(x.place, text, x.aside, x.in_main) for x, text in blocks]
+    return tokens, blocks
 
 
-def _hash(value: str) -> int:
-    return xxhash.xxh3_64_intdigest(value)
+def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = [read_page(page) for page in batch["html"].to_pylist()]
+        # Versions of an article differ in details only, but share its heading and longest paragraph.
+        names = [_hash("\n".join([*(x.text for x in blocks if x.container.tag == "h1"), max((x.text for x in blocks), key=len, default="")]))
+                 for _, blocks in pages]
+        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(names, pa.int64()), pa.array([tokens for tokens, _ in pages], pa.list_(pa.int64()))],
+                                         names=["host", "article", "tokens"])
 
 
-def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """``host``, ``article`` and ``tokens`` of one version of each article on a host.
+
+    Copies of a page, and versions of one article, say nothing about what the
+    host's template fixes.
+    """
+    rows = pages.where("host <> '' and html is not null").select("host", "html")
+    return (rows.mapInArrow(_token_batches, "host string, article long, tokens array<long>")
+            .groupBy("host", "article").agg(F.min("tokens").alias("tokens")))
+
+
+def _vector_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found: dict[tuple[str, int], list[int]] = {}
-        for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            places, blocks = read_page(page)
-            tokens = Counter((_hash(place), _hash(place)) for place in places)
-            tokens.update((_hash(f"{place}\n{text}"), _hash(place)) for place, text, _, _ in blocks)
-            name = _hash(page)
-            for (token, place), count in tokens.items():
-                entry = found.setdefault((host, token), [place, 0, 0])
-                entry[1] ^= _hash(f"{name} {count}")
-                entry[2] += 1
-        columns = [np.array([x[i] for x in found.values()], np.uint64).view(np.int64) for i in range(3)]
-        tokens = np.array([token for _, token in found], np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in found], pa.string()), pa.array(tokens), *map(pa.array, columns)],
-                                         names=["host", "token", "place", "vector", "pages"])
-
-
-def distinct_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """``host`` and ``html`` of the pages with a host, each content once a host.
-
-    Only contents that a host serves repeatedly are shuffled; the others are
-    told apart by their hashes.
-    """
-    rows = (pages.where("host <> '' and html is not null")
-            .select("host", "html", F.xxhash64("html").alias("digest"), F.xxhash64(F.lit(1), "html").alias("digest2")))
-    key = ["host", "digest", "digest2"]
-    copied = materialize(rows.groupBy(key).count().where("count > 1").select(key), spark, "copied-pages")
-    copies = rows.join(copied, key, "left_semi").select("host", "html").distinct()
-    return rows.join(copied, key, "left_anti").select("host", "html").union(copies)
+        for host, article, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for token, count in Counter(tokens).items():
+                entry = found.setdefault((host, token), [0, 0])
+                entry[0] ^= _hash(f"{article} {count}")
+                entry[1] += 1
+        vectors, pages = (pa.array([x[i] for x in found.values()], pa.int64()) for i in range(2))
+        yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in found], pa.string()), pa.array([t for _, t in found], pa.int64()), vectors, pages],
+                                         names=["host", "token", "vector", "pages"])
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``: hashes of the texts that belong to its template.
+def equivalence_classes(tokens: DataFrame) -> DataFrame:
+    """``host`` and its ``classes``: arrays of the tokens that occur equally often on each of its pages.
 
     A token's occurrence vector, its count on every page of the host, is held
-    as one hash that does not depend on the order of pages.  ``pages`` has to be
-    free of repeated rows, which would cancel each other in it.
+    as one hash that does not depend on the order of pages.
     """
-    tokens = (pages.select("host", "html")
-              .mapInArrow(_token_batches, "host string, token long, place long, vector long, pages long")
-              .groupBy("host", "token").agg(F.min("place").alias("place"), F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
-              .where(F.col("pages") >= CLASS_PAGES))
-    is_tag = F.col("token") == F.col("place")
-    classes = (tokens.groupBy("host", "vector")
-               .agg(F.collect_list(F.when(is_tag, F.col("token"))).alias("tags"), F.collect_list(F.when(~is_tag, F.struct("token", "place"))).alias("texts"))
-               .where(F.size("tags") >= CLASS_TAGS)
-               .select("host", F.transform(F.filter("texts", lambda x: F.array_contains("tags", x["place"])), lambda x: x["token"]).alias("texts")))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
+    vectors = (tokens.mapInArrow(_vector_batches, "host string, token long, vector long, pages long")
+               .groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
+               .where(F.col("pages") >= CLASS_PAGES))
+    classes = vectors.groupBy("host", "vector").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    tags = F.size(F.filter("tokens", lambda token: token % 2 != 0))
+    return classes.where(tags >= CLASS_TAGS).groupBy("host").agg(F.collect_list("tokens").alias("classes"))
+
+
+def places_in_template(tokens: list[int], classes: list[list[int]]) -> Iterator[tuple[int, int, int]]:
+    """Where a page has the tokens of its host's classes: the class's number, the token and a number for its place.
+
+    A text's place is the last tag of its class before it.  A class, given with
+    its number as token, has as place its first token and the last tag of the
+    class around it.
+    """
+    owner = {token: i for i, members in enumerate(classes) for token in members}
+    begun: list[list[int]] = []  # class, tokens seen and last tag of the classes that are not complete, innermost last
+    for token in tokens:
+        i = owner.get(token)
+        if i is None:
+            continue
+        if any(x[0] == i for x in begun):
+            while begun[-1][0] != i:  # classes that go on behind this token are not nested in one place
+                yield begun[-1][0], begun[-1][0], token
+                begun.pop()
+        else:
+            yield i, i, _hash(f"{token} {begun[-1][2] if begun else 0}")
+            begun.append([i, 0, 0])
+        if token % 2:
+            begun[-1][2] = token
+        else:
+            yield i, token, begun[-1][2]
+        begun[-1][1] += 1
+        if begun[-1][1] == len(classes[i]):
+            begun.pop()
+
+
+def _place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        known: dict[str, list[list[int]]] = {}
+        found: dict[tuple[str, int, int], list[int]] = {}
+        for host, tokens, classes in zip(batch["host"].to_pylist(), batch["tokens"].to_pylist(), batch["classes"], strict=True):
+            if host not in known:
+                known[host] = classes.as_py()
+            for i, token, place in places_in_template(tokens, known[host]):
+                entry = found.setdefault((host, known[host][i][0], 0 if token == i else token), [place, place])
+                entry[0], entry[1] = min(entry[0], place), max(entry[1], place)
+        keys = [pa.array([key[i] for key in found], pa.string() if i == 0 else pa.int64()) for i in range(3)]
+        yield pa.RecordBatch.from_arrays([*keys, *(pa.array([x[i] for x in found.values()], pa.int64()) for i in range(2))],
+                                         names=["host", "class", "token", "first", "last"])
+
+
+def host_templates(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``: the text tokens that its template fixes.
+
+    Only classes that are nested in one place of the class around them, and
+    texts that keep their place in the class, belong to the template.
+    """
+    tokens = materialize(page_tokens(pages), spark, "page-tokens")
+    classes = materialize(equivalence_classes(tokens), spark, "page-classes")
+    placed = (tokens.join(classes, "host").select("host", "tokens", "classes")
+              .mapInArrow(_place_batches, "host string, class long, token long, first long, last long")
+              .groupBy("host", "class", "token").agg((F.min("first") == F.max("last")).alias("fixed")))
+    is_class = F.col("token") == 0
+    return (placed.groupBy("host", "class").agg(F.bool_and(F.col("fixed") | ~is_class).alias("nested"), F.collect_list(F.when(F.col("fixed") & ~is_class, F.col("token"))).alias("texts"))
+            .where("nested").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")))
 
 
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The blocks of a page's article, one a line; without an article, all blocks that are not aside."""
-    blocks = [x for x in read_page(page or "")[1] if not x[2]]
-    if any(in_main for *_, in_main in blocks):
-        blocks = [x for x in blocks if x[3]]
-    if template:
-        blocks = [x for x in blocks if _hash(f"{x[0]}\n{x[1]}") not in template]
-    return "\n".join(text for _, text, _, _ in blocks)
+    """The blocks in the page's slots that are not aside, one a line.
+
+    A ``main`` element that holds most of this text holds all of it.
+    """
+    blocks = read_page(page or "")[1]
+    slots = {id(x.container.slot) for x in blocks if x.token not in template}
+    blocks = [x for x in blocks if not x.container.aside and id(x.container.slot) in slots]
+    inside = [x for x in blocks if x.container.in_main_tag]
+    if 2 * sum(len(x.text) for x in inside) > sum(len(x.text) for x in blocks):
+        blocks = inside
+    return "\n".join(x.text for x in blocks)
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +289,7 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         texts = []
         for host, page, template in zip(batch["host"].to_pylist(), batch["html"], batch["template"], strict=True):
             if host not in known:
-                known[host] = frozenset(x % 2**64 for x in template.as_py() or ())
+                known[host] = frozenset(template.as_py() or ())
             texts.append(main_text(page.as_py(), known[host]))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                                          names=["page_id", "url", "text", "n_chars"])
@@ -221,13 +300,13 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space and blocks are joined by one
     line break.  Null html gives an empty text.  Pages without a url, and hosts
-    with fewer than five different pages, have no template; their menus and the
-    like are still left out.  Copies of a page count once for the template, but
-    repeated rows are extracted each.  Names such as ``sidebar`` mark a container
-    as no content only if no article is in it.
+    with fewer than five different articles, have no template; what tags and
+    names mark as menus and the like is still left out.  Copies of a page count
+    once for the template, but repeated rows are extracted each.  Names such as
+    ``sidebar`` mark a container as no content only if no article is in it.
     """
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), url_host(F.col("url")).alias("host"))
-    templates = materialize(host_templates(distinct_pages(spark, rows)), spark, "templates")
+    templates = materialize(host_templates(spark, rows), spark, "templates")
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
     return (rows.join(templates, "host", "left").select("page_id", "url", "html", "host", "template")
             .mapInArrow(_text_batches, f"page_id {types['page_id']}, url {types['url']}, text string, n_chars long"))

@@ -12,7 +12,7 @@ from tokenizers.pre_tokenizers import Metaspace
 
 from seatwise.llm import toxicity
 from seatwise.llm.license_scan import SENTENCES, scan_licenses
-from seatwise.llm.page_text import extract_main_text, main_text
+from seatwise.llm.page_text import extract_main_text, main_text, places_in_template
 from seatwise.llm.source_mix import block_order, mix_sources, slots_on_target
 from seatwise.llm.token_counts import count_tokens, ranked_vocabulary
 from seatwise.llm.url_rules import judge_urls, page_links
@@ -145,6 +145,44 @@ def test_copies_of_a_page_count_once_for_the_template(spark):
     assert got == ["Title 0\nArticle 0\nOn every page"] * 6 + [f"Title {i}\nArticle {i}" + "\nSaid thrice" * (i < 3) for i in range(8)] * 2
 
 
+def test_the_template_decides_what_plain_tags_hold(spark):
+    """Menus and imprints without telling tags go; lines that articles share stay."""
+    def page(i):
+        menu, shared = ["Home", "News", "Sport"], "<p>Shared by some</p>" if i % 3 else ""
+        rows = "".join(f"<li><a href='/{x}'>{x}</a></li>" for x in menu)
+        moving = "<p>Wanders</p>"
+        return (f"<html><body class='page-{i}'><div><ul>{rows}</ul></div><div><h1>Story {i}</h1>{moving if i % 2 else ''}</div><div><p>Text of {i}</p><h2>Details</h2>{shared}"
+                f"<blockquote>{'' if i % 2 else moving}</blockquote></div><div><p>All rights reserved</p><p>Imprint</p></div></body></html>")
+    rows = [(f"http://plain.org/{i}", page(i)) for i in range(30)]
+    alone = [("http://alone.org/", page(4))]
+    got = [r["text"].split("\n") for r in extract_main_text(spark, pages(spark, rows + alone)).orderBy("page_id").collect()]
+    for i in range(30):
+        assert sorted(got[i]) == sorted([f"Story {i}", f"Text of {i}", "Details", "Wanders"] + ["Shared by some"] * (i % 3 > 0))
+    assert got[30] == ["Home", "News", "Sport", "Story 4", "Text of 4", "Details", "Shared by some", "Wanders", "All rights reserved", "Imprint"]
+
+
+def test_versions_of_one_article_have_no_template(spark):
+    def page(i):
+        return f"<html><body><div><h1>Title</h1><p>The longest paragraph of the article</p><p>Detail {i}</p><p>More text</p></div></body></html>"
+    got = {r["text"] for r in extract_main_text(spark, pages(spark, [(f"http://versions.org/{i}", page(i)) for i in range(12)])).collect()}
+    assert got == {f"Title\nThe longest paragraph of the article\nDetail {i}\nMore text" for i in range(12)}
+
+
+def test_classes_are_nested_in_one_place():
+    a, b = [1, 3, 5, 10], [7, 9, 11, 20]
+    assert {(i, t) for i, t, _ in places_in_template([1, 3, 7, 9, 11, 20, 5, 10], [a, b])} == {(0, 0), (1, 1), (0, 10), (1, 20)}
+    starts = [p for i, t, p in places_in_template([1, 7, 3, 9, 5, 11, 10, 20], [a, b]) if (i, t) == (1, 1)]
+    assert len(set(starts)) > 1
+
+
+def test_text_around_articles_stays():
+    teaser = "<div><article class=teaser><p>Other story</p></article></div>"
+    assert main_text(f"<h1>Headline</h1><article><p>Text</p></article>{teaser}") == "Headline\nText\nOther story"
+    assert "Long main text" in main_text(f"{teaser}<div><h1>Story</h1><p>{'Long main text ' * 20}</p></div>")
+    deep = "<div>" * 3000 + "Deep" + "</div>" * 3000 + "<p>" + "word " * 200_000
+    assert main_text(deep) == "Deep\n" + ("word " * 200_000).strip()
+
+
 @pytest.mark.parametrize("page", [
     "<article class='post no-sidebar'><p>Text</p></article>", "<div class='comments-open'><div id=social><article><p>Text</p></article></div><div class=social>Share</div></div>",
     "<form id=page><nav>Menu</nav><div><p>Text</p></div></form>", "<form><main><p>Text</p><form><p>Your name</p></form></main></form>",
