@@ -82,10 +82,13 @@ def resolved_url(url: Column, target: Column) -> Column:
 def page_links(pages: DataFrame) -> DataFrame:
     """``url`` and ``target`` of every canonical link and redirect in the pages' html.
 
-    Relative targets are resolved against the page's url.
+    Relative targets are resolved against the page's url.  What comments,
+    scripts and the like hold is no link.
     """
-    tags = F.regexp_extract_all("html", F.lit(r"""(?is)<(?:link\b[^>]*\brel\s*=\s*["']?canonical|meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh)\b[^>]*>"""), F.lit(0))
-    target = F.regexp_extract("tag", r"""(?is)\b(?:href\s*=|url\s*=)\s*["']?([^"'\s>]+)""", 1)
+    unread = r"<!--.*?(?:-->|\z)|<(script|style|title|textarea|template)\b.*?(?:</\1|\z)"
+    links = r"""<link\b[^>]*[\s"'/]rel\s*=\s*["']?canonical\b[^>]*>|<meta\b[^>]*[\s"'/]http-equiv\s*=\s*["']?refresh\b[^>]*>"""
+    tags = F.filter(F.regexp_extract_all("html", F.lit(f"(?is){unread}|{links}"), F.lit(0)), lambda tag: tag.rlike("(?i)^<(link|meta)"))
+    target = F.regexp_extract("tag", r"""(?is)^<(?:link\b.*?[\s"'/]href|meta\b.*?[\s"';,]url)\s*=\s*["']?([^"'\s>]+)""", 1)
     found = (pages.where(F.col("html").rlike("(?i)canonical|http-equiv") & (F.instr("url", "://") > 0)).select("url", F.explode(tags).alias("tag"))
              .select("url", decoded_references(target).alias("target")))
     return found.select("url", resolved_url(F.col("url"), F.col("target")).alias("target")).where("target is not null")
@@ -121,9 +124,10 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame) -> DataF
             .select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), page_address(F.col("url")).alias("address")))
     judged = materialize(urls.join(matching_rules(urls, rules), "url", "left"), spark, "url-rules")
 
-    links = page_links(pages).select(page_address(F.col("url")).alias("a"), page_address(F.col("target")).alias("b"))
+    found = materialize(page_links(pages), spark, "page-links")
+    links = found.select(page_address(F.col("url")).alias("a"), page_address(F.col("target")).alias("b"))
     # Targets that are not pages themselves can still carry a rule.
-    targets = page_links(pages).select(F.col("target").alias("url")).distinct()
+    targets = found.select(F.col("target").alias("url")).distinct()
     targets = targets.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), page_address(F.col("url")).alias("address"))
     linked = targets.join(matching_rules(targets, rules), "url").select("address", "action")
     same = connected_components(spark, links)

@@ -51,6 +51,15 @@ def test_every_link_of_a_page_is_an_alias(spark):
     assert [r["verdict"] for r in judge_urls(spark, pages(spark, rows), rules).orderBy("page_id").collect()] == ["block", "allow", "allow", "allow", "allow"]
 
 
+def test_comments_scripts_and_data_attributes_are_no_links(spark):
+    rows = [("http://a.org/1", "<!-- <link rel=canonical href='http://b.org/1'> --><link data-href='http://b.org/2' href='http://c.org/2' rel='canonical'>"),
+            ("http://a.org/2", "<script>x = \"<link rel='canonical' href='http://b.org/3'>\"</script><meta http-equiv='refresh' content='0;URL=http://c.org/3'>"),
+            ("http://a.org/3", "<link data-rel=canonical href='http://b.org/4'><meta data-url='x' http-equiv=refresh content='5; url=/4'>"),
+            ("http://a.org/4", "<!-- " + "long " * 200_000 + "<link rel=canonical href='http://b.org/5'>")]
+    assert sorted((r["url"], r["target"]) for r in page_links(pages(spark, rows)).collect()) == [
+        ("http://a.org/1", "http://c.org/2"), ("http://a.org/2", "http://c.org/3"), ("http://a.org/3", "http://a.org/4")]
+
+
 def test_licenses_across_line_wraps(spark):
     bsd = [SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
     texts = ["Some words\nreleased under the   MIT license.\nMore. Licensed under CC BY-NC 4.0.", "# " + "\n# ".join(" ".join(f"{x}." for x in bsd).replace(", ", ",\n# ").split("\n")),
@@ -74,9 +83,10 @@ def test_token_counts_equal_a_unigram_tokenizer(spark):
     vocabulary = ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     peer = Tokenizer(Unigram(vocabulary, unk_id=0, byte_fallback=True))
     peer.pre_tokenizer = Metaspace()
-    texts = [*sample_texts(), " two  spaces ", "line\nbreaks\n\n", "漢字 🙂 mixed", "a▁b", "The quick brown fox jumps over the lazy dog. " * 20]
+    texts = [*sample_texts(), *["漢字仮名" * 60] * 2, " two  spaces ", "line\nbreaks\n\n", "漢字 🙂 mixed", "a▁b", "The quick brown fox jumps over the lazy dog. " * 20]
     got = {r["doc_id"]: r["n_tokens"] for r in count_tokens(spark, documents(spark, texts), vocabulary).collect()}
     assert got == {i: len(peer.encode(t or "").ids) for i, t in enumerate(texts)}
+    assert count_tokens(spark, documents(spark, []), vocabulary).count() == 0
 
 
 def test_toxicity_on_held_out_rows(spark):
