@@ -84,11 +84,13 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values, and labels
     without a document, are not used.  Without any label there are no weights.
+    The chosen labels go to every task, as ``sample`` bounds their number; texts
+    of other documents are not moved.
     """
     place = F.xxhash64("doc_id")
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
               .withColumn("place", place).orderBy("place", "doc_id").limit(sample))
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").select("place", "label", "text")
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("place", "label", "text")
     return (texts.mapInArrow(_feature_batches, "place long, label double, features array<int>")
             .withColumn("model", F.lit("toxicity")).groupBy("model").applyInArrow(fit, "feature int, weight double").toArrow())
 
