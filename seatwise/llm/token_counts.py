@@ -23,6 +23,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Distinct words whose counts a task remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
+#: Characters of the longest word remembered; text without spaces is one long word, seldom met again.
+REMEMBERED_LENGTH = 64
 
 
 def ranked_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -63,7 +65,8 @@ class WordCounts(dict):
                 score, count = best[end - 1] + self.unknown, pieces[end - 1] + len(text[end - 1].encode())
             best.append(score)
             pieces.append(count)
-        self[word] = pieces[-1]
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = pieces[-1]
         return pieces[-1]
 
     def count(self, text: str) -> int:
