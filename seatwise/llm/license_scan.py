@@ -71,17 +71,25 @@ NAMES = {
     "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "bsd 3 clause", "new bsd license"],
     "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "bsd 2 clause", "simplified bsd license"],
     "CC0-1.0": ["cc0", "cc0 1", "cc0 1 universal", "cc0 1 license", "creative commons zero 1 universal"],
+    "BSL-1.0": ["boost software license 1", "boost software license", "bsl 1"],
+    "Unlicense": ["unlicense", "unlicense license"],
 }
 for _code, _words in (("BY", "attribution"), ("BY-SA", "attribution sharealike"), ("BY-NC", "attribution noncommercial"), ("BY-ND", "attribution noderivatives"),
                       ("BY-NC-SA", "attribution noncommercial sharealike"), ("BY-NC-ND", "attribution noncommercial noderivatives")):
     for _version in "234":
         _short = f"cc {_code.lower().replace('-', ' ')} {_version}"
-        NAMES[f"CC-{_code}-{_version}.0"] = [_short, f"{_short} license", *(f"creative commons {_words} {_version}{x} license" for x in ("", " international", " unported"))]
+        NAMES[f"CC-{_code}-{_version}.0"] = [_short, f"{_short} license", *(f"creative commons {_words} {_version}{x} license" for x in ("", " international", " unported")),
+                                              f"creative commons {_words} license {_version}"]
 SENTENCES |= {
     "title-Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "title-MPL-2.0": "Mozilla Public License Version 2.0",
     "title-CC0-1.0": "CC0 1.0 Universal", "grant-MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
     "grant-ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
                  "copyright notice and this permission notice appear in all copies",
+    "title-BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "grant-BSL-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+                     "documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to "
+                     "prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    "grant-Unlicense": "This is free and unencumbered software released into the public domain",
 }
 for _code, _words, _version, _date in (("GPL", "", "2", "June 1991"), ("GPL", "", "3", "29 June 2007"), ("LGPL", "Lesser ", "2.1", "February 1999"),
                                        ("LGPL", "Lesser ", "3", "29 June 2007"), ("AGPL", "Affero ", "3", "19 November 2007")):
@@ -97,26 +105,28 @@ for _code, _words, _version, _date in (("GPL", "", "2", "June 1991"), ("GPL", ""
     RULES.append((f"{_id}-only", [f"title-{_id}"]))
     _number = _version.replace(".", " ")
     _forms = [f"{n} {_number}{x}" for n in (_name.lower(), f"gnu {_code.lower()}", _code.lower()) for x in ("", " license")]
-    NAMES[f"{_id}-only"], NAMES[f"{_id}-or-later"] = _forms, [f"{x} or later" for x in _forms]
-RULES += [(x, [f"{kind}-{x}"]) for x in ("Apache-2.0", "MPL-2.0", "CC0-1.0", "ISC") for kind in ("title", "grant") if f"{kind}-{x}" in SENTENCES]
+    NAMES[f"{_id}-only"], NAMES[f"{_id}-or-later"] = _forms + [f"{x} only" for x in _forms], [f"{x} or later" for x in _forms]
+RULES += [(x, [f"{kind}-{x}"]) for x in ("Apache-2.0", "MPL-2.0", "CC0-1.0", "ISC", "BSL-1.0", "Unlicense") for kind in ("title", "grant") if f"{kind}-{x}" in SENTENCES]
 RULES += [(x, [f"named-{x}"]) for x in NAMES]
 
 #: What differs between notices of one licence: names of owners and programs, and ways to say the same.
 REWORDINGS = [
     ("licenc", "licens"),
-    (r"^(?:neither the names? of .{1,100}? )?nor the names? of .{1,40}?contributors may", "neither the name of the copyright holder nor the names of its contributors may"),
-    (r"^.{1,80}? is (free software you can redistribute it|distributed in the hope that)", "this program is $1"),
-    (r"^(?:.{1,80}? )?(?:is|are) ((?:licensed|released|distributed|available) under) ", "$1 "),
+    ("including the next paragraph ", ""), (" (?:unless|except where) otherwise .*$", ""), (r"\bdual(?:ly)? licensed", "licensed"),
+    (r"^(?:.+? )?spdx license identifier ", "licensed under "), (r"^(?:.+? )?(?:is|are) (.+) licensed$", "licensed under $1"),
+    (r"^(?:neither the names? of .+? )?nor the names? of .+?contributors may", "neither the name of the copyright holder nor the names of its contributors may"),
+    (r"^.+? is (free software you can redistribute it|distributed in the hope that)", "this program is $1"),
+    (r"^(?:.+? )?(?:is|are) ((?:licensed|released|distributed|available) under) ", "$1 "),
     (r"^(?:distributed|available) under ", "licensed under "),
-    (r"^((?:licensed|released) under) (?:the terms of )?(?:(?:the|an?) )?", "$1 "),
-    (r"^((?:licensed|released) under .{2,90}?) (?:see|https?) .*$", "$1"),
+    (r"^((?:licensed|released) under) (?:either (?:of )?)?(?:the terms of )?(?:(?:the|an?) )?", "$1 "),
+    (r"^((?:licensed|released) under .+?) (?:see|https?) .*$", "$1"),
     (r"\b([al]?gpl|mpl)v?(\d)", "$1 $2"), (r"\b(?:version |v)(\d)", "$1"), (r"\b(\d) 0\b", "$1"),
     (r" (?:or at your option any|or any) later(?: version)?$", " or later"),
 ]
 
 
 def _plain(sentence: str) -> str:
-    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(r"[^a-z0-9]+", " ", re.sub(r"(\d)\+", r"\1 or later ", sentence.lower())).strip()
 
 
 def _normal(sentence: str) -> str:
@@ -130,10 +140,13 @@ def _sentence_ends(sentences: dict[str, str]) -> str:
     """A pattern for what separates sentences.
 
     Notices are wrapped at any width, so a line break ends a sentence only
-    before an empty line or the first words of a known sentence.
+    before an empty line or the first words of a known sentence, and after an
+    SPDX tag, which is a line of its own.
     """
     openings = sorted({r"[^A-Za-z0-9\n]*".join(_plain(s).split()[:2]) for name, s in sentences.items() if not name.startswith("title-")})
-    return rf"(?:[.!?]|(?<!free software):)[ \t\r]*(?:\s|$)|\n(?=[^A-Za-z0-9\n]*(?:\n|(?i:{'|'.join(openings)})))"
+    tag = "SPDX-License-Identifier"
+    return (rf"(?:[.!?]|(?<!free software|{tag}):)[ \t\r]*(?:\s|$)|\n(?=[^A-Za-z0-9\n]*(?:\n|{tag}|(?i:{'|'.join(openings)})))"
+            rf"|\n(?<={tag}:[^\n]{{1,200}}\n)")
 
 
 def known_sentences(text: Column, sentences: dict[str, str]) -> Column:
@@ -147,8 +160,16 @@ def known_sentences(text: Column, sentences: dict[str, str]) -> Column:
             sentence = F.regexp_replace(sentence, pattern, wording)
         return sentence
 
-    normal = F.transform(F.split(text, _sentence_ends(sentences)), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    def named(sentence: Column) -> Column:
+        """The sentence, or one for each licence that it names."""
+        names = F.split(F.regexp_extract(sentence, "^licensed under (.*)$", 1), " (?:and|or) (?!later)(?:(?:the|an?) )?")
+        each = F.transform(names, lambda name: F.concat(F.lit("licensed under "), name))
+        return F.when(~F.map_contains_key(table, sentence) & F.forall(each, lambda s: F.map_contains_key(table, s)), each).otherwise(F.array(sentence))
+
+    plain = F.transform(F.split(text, _sentence_ends(sentences)), lambda s: F.regexp_replace(F.lower(s), r"(\d)\+", "$1 or later "))
+    normal = F.transform(plain, lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
     normal = F.transform(F.filter(normal, lambda s: s.rlike("licen[cs]| under |software|cc0|in the hope that|redistribution")), reworded)
+    normal = F.flatten(F.transform(normal, named))
     return F.transform(F.filter(normal, lambda s: F.map_contains_key(table, s)), lambda s: table[s])
 
 

@@ -79,6 +79,22 @@ def test_usual_wordings_of_licenses(spark):
     assert got == {i: [x] for i, x in enumerate(cases.values())}
 
 
+def test_tags_dual_licenses_and_long_names(spark):
+    """The owners and projects are made up for the test."""
+    mit = f"MIT License\n\n{SENTENCES['mit-grant']}\n\n{SENTENCES['mit-condition']}.".replace("permission notice shall", "permission notice (including the next\nparagraph) shall")
+    owner = "Example Labs of the Northern Islands and all of its many subsidiaries, affiliates, partners and successors in every country"
+    bsd = ". ".join(SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")).replace("the copyright holder", owner)
+    cases = [(mit, ["MIT"]), ("// SPDX-License-Identifier: Apache-2.0\n#include <x.h>\nint x;", ["Apache-2.0"]), ("This project is MIT licensed.", ["MIT"]),
+             ("Foo is dual licensed under the MIT license and the Apache License 2.0.", ["Apache-2.0", "MIT"]), ("/* SPDX-License-Identifier: GPL-2.0+ */\ncode", ["GPL-2.0-or-later"]),
+             ("Content is available under CC BY-SA 3.0 unless otherwise noted.", ["CC-BY-SA-3.0"]), ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+             ("This is free and unencumbered software released into the public domain.", ["Unlicense"]), (bsd, ["BSD-3-Clause"]),
+             ("SPDX-License-Identifier: MIT OR GPL-3.0-only\n", ["MIT", "GPL-3.0-only"]), ("Bread and butter are licensed under no law.", []),
+             ("word " * 200_000 + "\n\nReleased under the MIT License.", ["MIT"])]
+    got = [(r["doc_id"], sorted(r["licenses"])) for r in scan_licenses(documents(spark, [text for text, _ in cases] * 2)).collect()]
+    assert sorted(got) == [(i, sorted(x)) for i, (_, x) in enumerate(cases * 2)]
+    assert scan_licenses(documents(spark, [])).count() == 0
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark):
     vocabulary = ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     peer = Tokenizer(Unigram(vocabulary, unk_id=0, byte_fallback=True))
