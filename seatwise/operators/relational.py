@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.keys import any_null, case_fallback
@@ -21,6 +21,7 @@ from seatwise.functions.keys import any_null, case_fallback
 NULL_KEY_SPREAD = 4096
 
 _SPREAD = "__spread"
+_PLACE, _MATCH = "__place", "__match"
 _LEFT_PRESENT = "__left_present"
 _RIGHT_PRESENT = "__right_present"
 # How often each side of a merged row stores its part of it.
@@ -160,6 +161,65 @@ def full_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.select(*cols)
 
 
+def distinct_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                         prefer_right: str, left_if_present: str) -> DataFrame:
+    """The distinct rows of ``full_outer_merge`` with these two shared columns, without a shuffle of merged rows.
+
+    Merged rows can only be equal where one side's rows differ in nothing but a
+    column that the other side overrides.  Each side is sorted for the join
+    anyway; in that order every such row is marked, and pairs that would repeat
+    another pair are left out as they are joined:
+
+    * a right row that differs from an earlier one only in ``left_if_present``;
+    * a left row that differs from an earlier one only in ``prefer_right``, if
+      the right value is taken;
+    * a pair that takes the left value where another right row brings the same.
+
+    Rows with a NULL in a key match nothing, except that such rows of both sides
+    without any value of their own are equal, and hence paired.
+    """
+    shared = [*keys, left_if_present, prefer_right]
+
+    def placed(df: DataFrame, side: str) -> tuple[DataFrame, list[str]]:
+        own = [c for c in df.columns if c not in shared]
+        unmatchable = any_null(keys)
+        has_own = F.coalesce(*(F.when(F.col(c).isNotNull(), F.lit(side)) for c in own)) if own else F.lit(None).cast("string")
+        alone = F.when(unmatchable, F.struct(F.col(left_if_present).alias("a"), F.col(prefer_right).alias("b"), has_own.alias("side")))
+        # Structs compare field by field with NULLs equal.  The hash comes first, as numbers sort
+        # fastest; it spreads rows that match nothing, and NULLs do not change it.
+        place = F.when(unmatchable, F.hash(*shared, *own)).otherwise(F.hash(*keys))
+        match = F.struct(*keys, alone.alias("alone"))
+        return df.repartition(place, match).withColumns({_PLACE: place, _MATCH: match}), own
+
+    a, own = placed(left, "left")
+    same = Window.partitionBy(_PLACE, _MATCH, left_if_present, *own).orderBy(prefer_right)
+    a = a.withColumns({"__first": F.row_number().over(same) == 1, "__before": F.lag(prefer_right).over(same)})
+    a = a.where(F.col("__first") | ~F.col("__before").eqNullSafe(F.col(prefer_right))).drop("__before").alias("l")
+
+    b, own = placed(right, "right")
+    same = Window.partitionBy(_PLACE, _MATCH, *own).orderBy(prefer_right, left_if_present)
+    b = b.withColumns({
+        "__first": (F.row_number().over(same) == 1) | ~F.lag(prefer_right).over(same).eqNullSafe(F.col(prefer_right)),
+        "__before": F.lag(left_if_present).over(same),
+        "__others": F.collect_set(prefer_right).over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+    b = b.where(F.col("__first") | ~F.col("__before").eqNullSafe(F.col(left_if_present))).drop("__before").alias("r")
+
+    joined = a.join(b, (F.col(f"l.{_PLACE}") == F.col(f"r.{_PLACE}")) & (F.col(f"l.{_MATCH}") == F.col(f"r.{_MATCH}")), "full")
+    l_value, r_value = F.col(f"l.{prefer_right}"), F.col(f"r.{prefer_right}")
+    brought = F.coalesce(F.array_contains("r.__others", l_value), F.lit(False))
+    one_sided = F.col(f"l.{_PLACE}").isNull() | F.col(f"r.{_PLACE}").isNull()
+    joined = joined.where(one_sided | (F.col("r.__first") & F.when(r_value.isNull(), ~brought).otherwise(F.col("l.__first"))))
+
+    def resolve(name: str) -> Column:
+        if name == prefer_right:
+            return case_fallback(r_value, l_value).alias(name)
+        if name in shared:
+            return F.when(F.col(f"l.{_PLACE}").isNotNull(), F.col(f"l.{name}")).otherwise(F.col(f"r.{name}")).alias(name)
+        return F.col(f"{'l' if name in left.columns else 'r'}.{name}").alias(name)
+
+    return joined.select(*(resolve(c) for c in dict.fromkeys([*left.columns, *right.columns])))
+
+
 def left_only(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left rows with no right row on the same keys (NULL keys never match).
 

@@ -14,8 +14,7 @@ and non-NULL.  The merge keeps rows of either side:
   once.
 
 Physical plan: two column-pruned scans, one shuffle of each side on the match
-key, one sort-merge full outer join, and one partially aggregated shuffle for
-the final de-duplication.
+key, and one sort-merge full outer join that also keeps repeated rows once.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.keys import key_part_columns
 from seatwise.operators.relational import (
-    LEFT_COPIES, RIGHT_COPIES, distinct_rows, full_outer_merge, left_only, project_alias,
+    LEFT_COPIES, RIGHT_COPIES, distinct_outer_merge, distinct_rows, full_outer_merge, left_only, project_alias,
 )
 from seatwise.schema import (
     CURRENT_COLUMNS, MATCH_KEY, PRIOR_DAY_COLUMNS, PRIOR_DAY_RENAMES, YOY_FIELDS,
@@ -93,14 +92,14 @@ def yoy_merge(current: DataFrame, prior_day: DataFrame, how: str = "full",
 def yoy_combine(current: DataFrame, prior_day: DataFrame) -> DataFrame:
     """The year-over-year table: the merge with repeated rows kept once.
 
-    Exact repeated input rows cannot change the result, so each side drops
-    them inside the join's own partitioning (no extra exchange); a group of
-    copies on both sides of one key can then no longer multiply into a
-    quadratic number of identical pairs.  The four key fields are functions
-    of ``key``, so rows are de-duplicated on the 45 merged columns and the key
-    is decoded afterwards: the final shuffle carries four columns fewer.
+    Each side drops its repeated rows inside the join's own partitioning, so a
+    group of copies on both sides of one key cannot multiply into a quadratic
+    number of identical pairs, and pairs that would repeat a merged row are
+    left out in the join: the merged rows, the widest of all, are never shuffled.
     """
-    return to_yoy_layout(distinct_rows(merged_columns(current, prior_day, drop_copies=True)))
+    return to_yoy_layout(distinct_outer_merge(
+        current_side(current), prior_day_renamed(prior_day), MATCH_KEY,
+        prefer_right="route", left_if_present="flt_date"))
 
 
 def yoy_merge_all_pairs(current: DataFrame, prior_day: DataFrame) -> DataFrame:

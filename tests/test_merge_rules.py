@@ -7,6 +7,7 @@ import pytest
 from seatwise.plans.combine import yoy_combine, yoy_merge_all_pairs
 from seatwise.schema import YOY_COLUMNS
 from tests.brute import combine as brute_combine
+from tests.brute import combine as brute_combine
 from tests.rows import D, ROW_A, ROW_B, current_df, prior_df, with_
 
 A, B = ROW_A, ROW_B
@@ -95,6 +96,17 @@ def test_prior_flight_date_is_projected_away_on_matches(spark):
     assert len(rows) == 1 and rows[0]["flt_date"] == D(2024, 3, 10)
 
 
+def test_pairs_that_give_the_same_row_are_kept_once(spark):
+    # Routes of the prior-day side hide those of the current side, and one of them equals what another pair takes from there.
+    current = [A, A, with_(A, route="RB"), with_(A, route=None), with_(A, route="RC", num_of_sub_reved=11)]
+    prior = [B, B, with_(B, flt_date=None), with_(B, route=None), with_(B, route="RC"), with_(B, route="RC", flt_date=None)]
+    # Rows without a key or any value of their own are equal on both sides.
+    bare = [{"bod_dt": D(2024, 3, 1), "route": "RA"}, {"bod_dt": D(2024, 3, 1)}, {}]
+    rows = [tuple(r.values()) for r in run(spark, current + bare, prior + bare + bare)]
+    assert len(rows) == len(set(rows))
+    assert set(rows) == brute_combine(current + bare, prior + bare)
+
+
 def test_empty_inputs_give_empty_output(spark):
     assert run(spark, [], []) == []
 

@@ -16,7 +16,7 @@ def test_flagship_is_one_full_outer_join_over_two_pruned_scans(spark, small_fold
     assert len(re.findall(r"FileScan parquet", plan)) == 2
     assert len(re.findall(r"SortMergeJoin .*FullOuter", plan)) == 1
     assert len(re.findall(r"Join", plan)) == 1
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
