@@ -288,7 +288,10 @@ def yoy_pace_breaks(spark: SparkSession, folder: str) -> DataFrame:
 def yoy_load_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What a load would change on the snapshot dates that the target and a recent load already hold."""
     held = _target(spark, folder).unionByName(parquet_table(spark, folder, "inventory_yoy_recent"))
-    return restatement.load_changes(held, yoy_combine(spark, folder))
+    # Only these dates are compared, and rows of different dates never meet in the merge.
+    dates = [r.bod_dt for r in held.select("bod_dt").distinct().collect()]
+    current, prior_day = (t.where(combine.on_dates(t["bod_dt"], dates)) for t in inventory_tables(spark, folder))
+    return restatement.load_changes(held, combine.yoy_combine(current, prior_day))
 
 
 def yoy_annual_cycle(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -25,3 +25,9 @@ def test_window_filters_reach_both_scans(spark, small_folder):
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert len(pushed) == 2
     assert all("GreaterThanOrEqual(bod_dt" in p and "LessThanOrEqual(bod_dt" in p for p in pushed)
+
+
+def test_load_changes_merge_only_the_dates_that_the_target_holds(spark, small_folder):
+    plan = physical_plan(fq.yoy_load_changes(spark, small_folder))
+    scans = [p for p in re.findall(r"FileScan parquet.*", plan) if re.search(r"inventory_(current|prior_day)\.parquet", p)]
+    assert scans and all(re.search(r"PushedFilters: \[.*\bIn\(bod_dt", p) for p in scans)
