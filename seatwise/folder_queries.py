@@ -329,5 +329,5 @@ def yoy_load_partitioned(spark: SparkSession, folder: str, output: str | None =
     shared checkpoint folder.
     """
     out = output or scratch_path(spark, "yoy-partitioned")
-    write_partitioned_by_date(yoy_combine(spark, folder), out)
+    write_partitioned_by_date(combine.yoy_combine(*inventory_tables(spark, folder), by_date=True), out, together=True)
     return read_partitioned(spark, out, YOY_SCHEMA)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 
 from seatwise import folder_queries as fq
+from seatwise.operators import relational
+from seatwise.plans.combine import yoy_combine
+from seatwise.sources.tables import inventory_tables
 
 
 def physical_plan(df) -> str:
@@ -20,6 +23,19 @@ def test_flagship_is_one_full_outer_join_over_two_pruned_scans(spark, small_fold
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_merge_by_date_needs_no_shuffle_besides_those_of_its_inputs(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_PART", 3000)
+    tables = inventory_tables(spark, odd_folder)
+    merged = yoy_combine(*tables, by_date=True)
+    assert len(re.findall(r"(?<!Broadcast)Exchange", physical_plan(merged))) == 2
+    plain = yoy_combine(*tables)
+    assert merged.exceptAll(plain).isEmpty() and plain.exceptAll(merged).isEmpty()
+    # Stored by date as it is, a date has few files, however many tasks wrote.
+    fq.yoy_load_partitioned(spark, odd_folder, str(tmp_path / "out"))
+    dates, files = (len(list((tmp_path / "out").glob(p))) for p in ("bod_dt=*", "bod_dt=*/*.parquet"))
+    assert dates <= files <= dates + merged.rdd.getNumPartitions()
+
+
 def test_window_filters_reach_both_scans(spark, small_folder):
     plan = physical_plan(fq.yoy_combine_window(spark, small_folder))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
