@@ -39,7 +39,8 @@ def nightly_run(spark: SparkSession, current: DataFrame, prior_day: DataFrame, t
     quarantined = quarantine.replace_dates(aside.select(*QUARANTINE_SCHEMA.fieldNames()), also=input_dates)
 
     earlier = target.read()
-    loaded = target.replace_dates(yoy_combine(current.where(~undecodable), prior_day.where(~undecodable)))
+    combined = yoy_combine(current.where(~undecodable), prior_day.where(~undecodable), by_date=True)
+    loaded = target.replace_dates(combined, together=True)
 
     def per_date(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("bod_dt").agg(F.count(F.lit(1)).alias(name))
