@@ -8,6 +8,7 @@ from seatwise import folder_queries as fq
 from seatwise.operators import relational
 from seatwise.plans.combine import yoy_combine
 from seatwise.sources.tables import inventory_tables
+from tests.rows import D, ROW_A, ROW_B, current_df, prior_df, with_
 
 
 def physical_plan(df) -> str:
@@ -23,15 +24,19 @@ def test_flagship_is_one_full_outer_join_over_two_pruned_scans(spark, small_fold
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_merge_by_date_needs_no_shuffle_besides_those_of_its_inputs(spark, odd_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(relational, "ROWS_PER_PART", 3000)
-    tables = inventory_tables(spark, odd_folder)
+def test_merge_by_date_needs_no_shuffle_besides_those_of_its_inputs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_PART", 20)
+    days = [None, *(D(2024, 3, d) for d in range(1, 10))]
+    rows = [{"bod_dt": day, "key": f"20240310:{n:04}:AAA:BBB:Y" if n else None} for day in days for n in range(8)]
+    current_df(spark, [with_(ROW_A, **r) for r in rows] * 2).write.parquet(f"{tmp_path}/inventory_current.parquet")
+    prior_df(spark, [with_(ROW_B, **r) for r in rows[::2]]).write.parquet(f"{tmp_path}/inventory_prior_day.parquet")
+    tables = inventory_tables(spark, str(tmp_path))
     merged = yoy_combine(*tables, by_date=True)
     assert len(re.findall(r"(?<!Broadcast)Exchange", physical_plan(merged))) == 2
     plain = yoy_combine(*tables)
     assert merged.exceptAll(plain).isEmpty() and plain.exceptAll(merged).isEmpty()
     # Stored by date as it is, a date has few files, however many tasks wrote.
-    fq.yoy_load_partitioned(spark, odd_folder, str(tmp_path / "out"))
+    fq.yoy_load_partitioned(spark, str(tmp_path), str(tmp_path / "out"))
     dates, files = (len(list((tmp_path / "out").glob(p))) for p in ("bod_dt=*", "bod_dt=*/*.parquet"))
     assert dates <= files <= dates + merged.rdd.getNumPartitions()
 
