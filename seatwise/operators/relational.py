@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seatwise.functions.keys import any_null, case_fallback
 
@@ -25,6 +26,7 @@ _SPREAD = "__spread"
 _PLACE, _MATCH, _PART = "__place", "__match", "__part"
 # About how many input rows one task merges when rows are dealt out by value.
 ROWS_PER_PART = 200_000
+_NUMBERS = "__numbers"
 _LEFT_PRESENT = "__left_present"
 _RIGHT_PRESENT = "__right_present"
 # How often each side of a merged row stores its part of it.
@@ -187,6 +189,18 @@ def shares_by_value(column: str, *dfs: DataFrame) -> tuple[int, DataFrame]:
     return parts, dfs[0].sparkSession.createDataFrame(shares, f"__value {kind}, __from int, __parts int")
 
 
+def gather_numbers(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """``df`` with its INT columns ``numbers`` as one array, ``__numbers``, which is NULL if all of them are.
+
+    In a shuffle or sort a row takes eight bytes for each column, but four for each
+    INT of an array, and one array is copied and compared faster than many columns.
+    """
+    if not numbers:
+        return df
+    gathered = F.when(F.coalesce(*numbers).isNotNull(), F.array(*numbers))
+    return df.select(*(c for c in df.columns if c not in numbers), gathered.alias(_NUMBERS))
+
+
 def distinct_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
                          prefer_right: str, left_if_present: str, near: str | None = None) -> DataFrame:
     """The distinct rows of ``full_outer_merge`` with these two shared columns, without a shuffle of merged rows.
@@ -208,6 +222,7 @@ def distinct_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
     of it, so that the result can be stored by that column without a further shuffle.
     """
     shared = [*keys, left_if_present, prefer_right]
+    numbers = [[f.name for f in df.schema if f.name not in shared and f.dataType == T.IntegerType()] for df in (left, right)]
     parts, shares = shares_by_value(near, left, right) if near else (0, None)
     group = [_PLACE, _PART, _MATCH] if near else [_PLACE, _MATCH]
 
@@ -227,12 +242,12 @@ def distinct_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
             return df.repartitionById(parts, F.col(_PART)).withColumns({_PLACE: place, _MATCH: match}), own
         return df.repartition(place, match).withColumns({_PLACE: place, _MATCH: match}), own
 
-    a, own = placed(left, "left")
+    a, own = placed(gather_numbers(left, numbers[0]), "left")
     same = Window.partitionBy(*group, left_if_present, *own).orderBy(prefer_right)
     a = a.withColumns({"__first": F.row_number().over(same) == 1, "__before": F.lag(prefer_right).over(same)})
     a = a.where(F.col("__first") | ~F.col("__before").eqNullSafe(F.col(prefer_right))).drop("__before").alias("l")
 
-    b, own = placed(right, "right")
+    b, own = placed(gather_numbers(right, numbers[1]), "right")
     same = Window.partitionBy(*group, *own).orderBy(prefer_right, left_if_present)
     b = b.withColumns({
         "__first": (F.row_number().over(same) == 1) | ~F.lag(prefer_right).over(same).eqNullSafe(F.col(prefer_right)),
@@ -251,7 +266,9 @@ def distinct_outer_merge(left: DataFrame, right: DataFrame, keys: Sequence[str],
             return case_fallback(r_value, l_value).alias(name)
         if name in shared:
             return F.when(F.col(f"l.{_PLACE}").isNotNull(), F.col(f"l.{name}")).otherwise(F.col(f"r.{name}")).alias(name)
-        return F.col(f"{'l' if name in left.columns else 'r'}.{name}").alias(name)
+        side, gathered = ("l", numbers[0]) if name in left.columns else ("r", numbers[1])
+        value = F.col(f"{side}.{_NUMBERS}")[gathered.index(name)] if name in gathered else F.col(f"{side}.{name}")
+        return value.alias(name)
 
     return joined.select(*(resolve(c) for c in dict.fromkeys([*left.columns, *right.columns])))
 

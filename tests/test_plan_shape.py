@@ -41,6 +41,13 @@ def test_merge_by_date_needs_no_shuffle_besides_those_of_its_inputs(spark, tmp_p
     assert dates <= files <= dates + merged.rdd.getNumPartitions()
 
 
+def test_merge_sorts_and_compares_counts_as_one_column(spark, small_folder):
+    plan = physical_plan(fq.yoy_combine(spark, small_folder))
+    steps = re.findall(r"(?:Window|Sort) \[.*", plan)
+    assert len(steps) >= 4
+    assert not [step for step in steps if re.search(r"\b(act_seat|act_seat_ly_day)#", step)]
+
+
 def test_window_filters_reach_both_scans(spark, small_folder):
     plan = physical_plan(fq.yoy_combine_window(spark, small_folder))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
