@@ -65,7 +65,9 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document holds; documents with nothing left go."""
-    left = remove_repeated_passages(_with_own_ids(spark, docs)).where("n_removed < n_words or n_removed = 0")
+    # No document without an id is earlier than another one.
+    rows = _with_own_ids(spark, docs).withColumn("doc_id", F.when(F.col(GIVEN_ID).isNotNull(), F.col("doc_id")))
+    left = remove_repeated_passages(rows).where("n_removed < n_words or n_removed = 0")
     text = {"doc_id": F.col("other")[GIVEN_ID], "text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return left.select(*(text.get(c, F.col("other")[c]).alias(c) for c in docs.columns))
 
