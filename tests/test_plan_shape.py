@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 from seatwise import folder_queries as fq
+from seatwise.jobs.config import JobSpec
+from seatwise.jobs.load import combined_for_job
 from seatwise.operators import relational
 from seatwise.plans.combine import yoy_combine
+from seatwise.schema import YOY_SCHEMA
 from seatwise.sources.tables import inventory_tables
 from tests.rows import D, ROW_A, ROW_B, current_df, prior_df, with_
 
@@ -41,6 +44,22 @@ def test_merge_by_date_needs_no_shuffle_besides_those_of_its_inputs(spark, tmp_p
     assert dates <= files <= dates + merged.rdd.getNumPartitions()
 
 
+def test_loads_shuffle_rows_of_a_flight_side_by_side(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ALIKE_ROWS_PER_PART", 20)
+    rows = [{"key": f"20240310:{n:04}:AAA:BBB:Y" if n else None, "bod_dt": D(2024, 3, d)} for d in range(1, 10) for n in range(8)]
+    inputs = {"current": current_df(spark, [with_(ROW_A, **r) for r in rows] * 2), "prior_day": prior_df(spark, [with_(ROW_B, **r) for r in rows[::2]]),
+              "target": spark.createDataFrame([], YOY_SCHEMA)}
+    for name, df in inputs.items():
+        df.createOrReplaceGlobalTempView(f"side_by_side_{name}")
+    merged = combined_for_job(spark, JobSpec("load", "global_temp", *(f"side_by_side_{name}" for name in inputs), "load"))
+    plan = physical_plan(merged)
+    assert len(re.findall(r"(?<!Broadcast)Exchange", plan)) == 2
+    # Each side is sorted before its shuffle, and again for the join.
+    assert len(re.findall(r"(?<!Broadcast)Exchange.*\n(?:.*Project.*\n)*.*Sort \[", plan)) == 2
+    plain = yoy_combine(inputs["current"], inputs["prior_day"])
+    assert merged.exceptAll(plain).isEmpty() and plain.exceptAll(merged).isEmpty()
+
+
 def test_merge_sorts_and_compares_counts_as_one_column(spark, small_folder):
     plan = physical_plan(fq.yoy_combine(spark, small_folder))
     steps = re.findall(r"(?:Window|Sort) \[.*", plan)
