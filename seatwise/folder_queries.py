@@ -304,7 +304,7 @@ def yoy_annual_cycle(spark: SparkSession, folder: str, output: str | None = None
     current, target = parquet_table(spark, folder, "inventory_current"), _target(spark, folder)
     reports.current_next_year(current, target).write.parquet(f"{out}/inventory_current.parquet")
     reports.prior_day_next_year(target).write.parquet(f"{out}/inventory_prior_day.parquet")
-    return yoy_combine(spark, out)
+    return combine.yoy_combine(*inventory_tables(spark, out), by_flight=True)
 
 
 def current_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
